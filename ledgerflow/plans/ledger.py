@@ -518,3 +518,28 @@ WITH j AS (SELECT job_id, data_date FROM job_log ORDER BY job_id LIMIT 1)
 SELECT p.sys_serial_no, p.cust_no, p.points_val FROM point_detail p, j
 WHERE p.bak2 = j.job_id AND p.occur_date >= j.data_date
 """
+
+
+# --------------------------------------------------------------------------- identity map
+
+def identity_map(account_links: DataFrame, customer_links: DataFrame) -> DataFrame:
+    """Link accounts and cards to customer ids, keeping orphans of both sides.
+
+    ``account_links``: acct_no, card_no, acct_cust_no, cust_id;
+    ``customer_links``: cust_no, cust_id. A full outer join on cust_id: one row
+    per matching pair, each unmatched row once with NULLs for the other side.
+    """
+    a = account_links.select("acct_no", "card_no", "acct_cust_no", F.col("cust_id").alias("_a_id"))
+    c = customer_links.select("cust_no", F.col("cust_id").alias("_c_id"))
+    j = a.join(c, F.col("_a_id") == F.col("_c_id"), "full")
+    return j.select("acct_no", "card_no", "acct_cust_no", F.coalesce("_a_id", "_c_id").alias("cust_id"), "cust_no")
+
+
+def identity_map_snapshot(spark: SparkSession, path: str, account_links: DataFrame,
+                          customer_links: DataFrame, rebuild: bool = True) -> DataFrame:
+    """Keep the identity map as a snapshot: replace it (``rebuild``), or read it
+    back and build it only when it does not exist."""
+    from ledgerflow.sources.snapshots import read_or_build, write_snapshot
+    if rebuild:
+        write_snapshot(identity_map(account_links, customer_links), path)
+    return read_or_build(spark, path, lambda: identity_map(account_links, customer_links))
