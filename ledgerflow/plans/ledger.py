@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import expiry_bucket
 from ledgerflow.functions.scoring import AWARD, DEDUCTION, entry_id, entry_type
+from ledgerflow.functions.text import keep_han, strip_han
 from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.sources.tables import read_table
 
@@ -76,9 +77,7 @@ def split_name_scripts(cust_info: DataFrame) -> DataFrame:
     """Split each name into its Han part (U+4E00..U+9FA5 except 牌, "brand") and the
     rest (Han characters, 牌 included, and ASCII parentheses removed)."""
     name = F.col("cust_name")
-    han = F.regexp_replace(name, "[^一-龥]|牌", "")
-    other = F.regexp_replace(name, "[一-龥()]", "")
-    return cust_info.select("cust_no", "cust_name", han.alias("han"), other.alias("other"))
+    return cust_info.select("cust_no", "cust_name", keep_han(name).alias("han"), strip_han(name).alias("other"))
 
 
 # --------------------------------------------------------------------------- ledger
