@@ -542,3 +542,28 @@ def identity_map_snapshot(spark: SparkSession, path: str, account_links: DataFra
     if rebuild:
         write_snapshot(identity_map(account_links, customer_links), path)
     return read_or_build(spark, path, lambda: identity_map(account_links, customer_links))
+
+
+# --------------------------------------------------------------------------- database round trip
+
+EMBEDDED_URL = "jdbc:derby:memory:ledgerflow;create=true"
+EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def ledger_db_roundtrip(spark: SparkSession, ledger_rows: DataFrame, url: str = EMBEDDED_URL,
+                        table: str = "POINT_DETAIL", mode: str = "overwrite",
+                        driver: str | None = EMBEDDED_DRIVER) -> DataFrame:
+    """Write the ledger to a database table in batches of 1,000 rows (string
+    columns declared as VARCHAR) and read the table back."""
+    from ledgerflow.sources.jdbc import jdbc_scan, jdbc_write
+    props = {"driver": driver} if driver else {}
+    jdbc_write(ledger_rows, url, table, mode=mode, batch_size=1000, properties=props)
+    return jdbc_scan(spark, url, table, props).select(*ledger_rows.columns)
+
+
+def ledger_db_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round trip of the whole ledger through an embedded, in-process database."""
+    return ledger_db_roundtrip(spark, read_table(spark, tables_dir, "point_detail"))
+
+
+LEDGER_DB_WRITE_SQL = "SELECT * FROM point_detail"

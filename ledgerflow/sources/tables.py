@@ -93,3 +93,12 @@ def trim_strings(df: DataFrame) -> DataFrame:
 def load_source_table(spark: SparkSession, tables_dir: str, name: str = "deposit_flow") -> DataFrame:
     """A source table read with its declared schema, every string field stripped of white space."""
     return trim_strings(read_table(spark, tables_dir, name))
+
+
+LOAD_SOURCE_TABLE_SQL = """
+SELECT {cols} FROM deposit_flow
+""".format(cols=", ".join(
+    f"regexp_replace({c}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS {c}"
+    if c in ("serial_no", "cust_no", "acct_no", "trans_code", "chnl_code", "prod_type", "memo", "shard") else c
+    for c in ["serial_no", "cust_no", "acct_no", "trans_dt", "trans_amt", "fund_term", "trans_code", "chnl_code",
+              "prod_type", "memo", "load_ts", "shard"]))
