@@ -110,17 +110,21 @@ def backfill_rule_source(rules: DataFrame, props: DataFrame) -> DataFrame:
 
 @dataclass
 class Sources:
-    """Tables a campaign reads, by name (rules name their source table)."""
+    """Tables a campaign reads, by name (rules name their source table), and the
+    blacklist prepared once for all rules."""
     tables: dict[str, DataFrame]
     black_list: DataFrame
     default: str = "deposit_flow"
 
+    def __post_init__(self):
+        self.blacklist_keys = rule_ops.prepare_blacklist(self.black_list)
+
     def facts(self, rule: rule_ops.Rule) -> DataFrame:
         return self.tables[rule.source or self.default]
 
 
 def _award_entries(sources: Sources, rule: rule_ops.Rule, run_date, mode: str) -> DataFrame:
-    aw = rule_ops.award(sources.facts(rule), rule, run_date, sources.black_list, mode=mode)
+    aw = rule_ops.award(sources.facts(rule), rule, run_date, sources.blacklist_keys, mode=mode)
     return aw.select(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.special_flag).alias("special_flag"),
                      "cust_no", F.col("points").alias("points_val"), "item")
 
@@ -237,35 +241,40 @@ def backfill_awards(sources: Sources, rules: DataFrame, props: DataFrame, job_lo
     """Awards of every due cycle for every prepared, uncalculated run date, with
     the quarterly period taken as the quarter before the run date's.
 
-    Each rule is evaluated for ALL its owed run dates in one plan: facts are
-    paired with run dates by an equi-join on the day (see
-    :func:`rules.for_run_dates`), then grouped by (run date, customer).
-    One row per (run_date, rule_id, special_flag, cust_no).
+    The owed (run date, cycle) pairs are few (at most six per calendar day) and
+    are collected to plan the work. Each rule is then evaluated for ALL its owed
+    run dates in one plan: facts are paired with run dates by an equi-join on
+    the day against a broadcast (run date, day) table whose size is known from
+    those pairs (see :func:`rules.for_run_dates`), then grouped by (run date,
+    customer). One row per (run_date, rule_id, special_flag, cust_no).
     """
-    todo_dates = uncalculated(dates, rules, job_log, weekly_on)
-    due = due_cycle_rows(todo_dates, weekly_on)
+    spark = rules.sparkSession
+    owed = {}
+    for r in due_cycle_rows(uncalculated(dates, rules, job_log, weekly_on), weekly_on).collect():
+        owed.setdefault(r["cycle"], []).append(r[RUN_KEY])
     parts = []
-    for rule in rule_ops.load_rules(rules, props):
-        owed = due.where(F.col("cycle") == rule.rule_cycle).select(RUN_KEY)
+    for rule in rule_ops.load_rules(rules, props) if owed else []:
+        run_days = sorted(owed.get(rule.rule_cycle, []))
+        if not run_days:
+            continue
         facts = sources.facts(rule)
-        paired = rule_ops.for_run_dates(facts, rule, owed, RUN_KEY, quarter="previous")
+        owed_df = spark.createDataFrame([(d,) for d in run_days], f"{RUN_KEY} date")
+        paired = rule_ops.for_run_dates(facts, rule, owed_df, RUN_KEY, quarter="previous",
+                                        max_days=len(run_days) * 366)
         if paired is not None:
-            aw = rule_ops.award(paired, rule, None, sources.black_list, mode=mode, quarter="previous",
+            aw = rule_ops.award(paired, rule, None, sources.blacklist_keys, mode=mode, quarter="previous",
                                 run_key=RUN_KEY)
         else:
-            per_date = [rule_ops.award(facts, rule, r[RUN_KEY], sources.black_list, mode=mode,
-                                       quarter="previous").withColumn(RUN_KEY, F.lit(r[RUN_KEY]))
-                        for r in owed.collect()]
-            if not per_date:
-                continue
-            aw = reduce(lambda a, b: a.unionByName(b), per_date)
+            aw = reduce(lambda a, b: a.unionByName(b), [
+                rule_ops.award(facts, rule, d, sources.blacklist_keys, mode=mode, quarter="previous")
+                .withColumn(RUN_KEY, F.lit(d)) for d in run_days])
         parts.append(aw.groupBy(RUN_KEY, "cust_no").agg(F.sum("points").alias("points"))
                      .where(F.col("points") != 0)
                      .select(RUN_KEY, F.lit(rule.rule_id).alias("rule_id"),
                              F.lit(rule.special_flag).alias("special_flag"), "cust_no", "points"))
     if not parts:
-        return rules.sparkSession.createDataFrame([], "run_date date, rule_id string, special_flag int, "
-                                                      "cust_no string, points bigint")
+        return spark.createDataFrame([], "run_date date, rule_id string, special_flag int, cust_no string, "
+                                         "points bigint")
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

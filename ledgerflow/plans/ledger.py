@@ -567,3 +567,39 @@ def ledger_db_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LEDGER_DB_WRITE_SQL = "SELECT * FROM point_detail"
+
+
+def _reverse_sql(selection: str, tag: str) -> str:
+    """Reference statement for a reversal: ``selection`` picks ledger rows (alias
+    p), ``tag`` is the SQL text of the run tag used in adjustment ids."""
+    return f"""
+WITH sel AS (SELECT p.* FROM point_detail p WHERE {selection}
+             AND trim(p.cust_no) NOT IN (SELECT trim(cust_no) FROM black_list WHERE cust_no IS NOT NULL)),
+rev AS (SELECT sha256('reversal|' || sys_serial_no) AS sys_serial_no, sys_serial_no AS reverses_id,
+               trim(cust_no) AS cust_no, validity, -points_val AS points_val,
+               CASE WHEN -points_val >= 0 THEN '0004' ELSE '1005' END AS points_type, 'reversal' AS kind FROM sel),
+d AS (SELECT cust_no, validity, sum(points_val) AS points_val FROM rev GROUP BY 1, 2),
+t AS (SELECT trim(cust_no) AS cust_no, validity, sum(points_val) AS points_val FROM point_account GROUP BY 1, 2),
+m AS (SELECT coalesce(t.cust_no, d.cust_no) AS cust_no, coalesce(t.validity, d.validity) AS validity,
+             coalesce(t.points_val, 0) + coalesce(d.points_val, 0) AS points_val
+      FROM t FULL JOIN d ON t.cust_no = d.cust_no AND t.validity = d.validity)
+SELECT * FROM rev
+UNION ALL
+SELECT sha256('adjustment|' || ({tag}) || '|' || cust_no || '|' || validity), NULL, cust_no, validity,
+       CAST(-points_val AS BIGINT), '0004', 'adjustment'
+FROM m WHERE points_val < 0
+"""
+
+
+_FIRST_JOB = "(SELECT bak2 FROM point_detail ORDER BY sys_serial_no LIMIT 1)"
+_FIRST_DATE = f"(SELECT data_date FROM job_log WHERE job_id = {_FIRST_JOB})"
+_FIRST_RULE = f"(SELECT rule_id FROM job_log WHERE job_id = {_FIRST_JOB})"
+
+REVERSE_JOB_SQL = _reverse_sql(f"p.bak2 = {_FIRST_JOB}", f"'job:' || {_FIRST_JOB}")
+REVERSE_DATE_SQL = _reverse_sql(
+    f"p.bak2 IN (SELECT job_id FROM job_log WHERE data_date = {_FIRST_DATE} AND result = '0')",
+    f"'date:' || {_FIRST_DATE}")
+REVERSE_RULE_SQL = _reverse_sql(
+    f"p.bak2 IN (SELECT job_id FROM job_log WHERE rule_id = {_FIRST_RULE} AND result = '0' "
+    f"AND data_date BETWEEN substr({_FIRST_DATE}, 1, 6) || '01' AND substr({_FIRST_DATE}, 1, 6) || '31')",
+    f"'rule:' || {_FIRST_RULE} || ':' || substr({_FIRST_DATE}, 1, 6) || '01:' || substr({_FIRST_DATE}, 1, 6) || '31'")

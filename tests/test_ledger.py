@@ -23,6 +23,9 @@ def con(sf_dir):
     (ledger.split_name_scripts_job, ledger.SPLIT_NAME_SCRIPTS_SQL),
     (ledger.limit_rows_job, ledger.LIMIT_ROWS_SQL),
     (ledger.bound_query_scan_job, ledger.BOUND_QUERY_SCAN_SQL),
+    (ledger.reverse_job_job, ledger.REVERSE_JOB_SQL),
+    (ledger.reverse_date_job, ledger.REVERSE_DATE_SQL),
+    (ledger.reverse_rule_job, ledger.REVERSE_RULE_SQL),
 ])
 def test_matches_reference_sql(spark, sf_dir, con, job, sql):
     assert_same(job(spark, sf_dir), con, sql)
