@@ -72,9 +72,17 @@ def label(stats: DataFrame, dictionary: DataFrame) -> DataFrame:
     return stats.join(names, ["cityname", "mark_type"], "left").select(*STATS_COLUMNS)
 
 
-def click_stats(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: DataFrame, day=None) -> DataFrame:
-    """The zero-filled, labelled daily click table (optionally of one day only)."""
+def click_stats(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: DataFrame, day=None,
+                materialize: bool = True) -> DataFrame:
+    """The zero-filled, labelled daily click table (optionally of one day only).
+
+    The sums feed the result, the zero-fill grid, the anti-join and the idle
+    cities; with ``materialize`` they are computed once and checkpointed to the
+    shared checkpoint folder instead of re-reading and re-exploding the feeds
+    four times (and a lost executor cannot force a recomputation)."""
     sums = click_totals(click_feed(link_clicks, button_clicks, day))
+    if materialize:
+        sums = sums.checkpoint(eager=True)
     return label(zero_fill(sums, dictionary), dictionary)
 
 
