@@ -51,3 +51,20 @@ def test_blocked_join_equals_plain(spark):
     plain = sorted((r.first_author, r.citations) for r in
                    authors.crossJoin(papers).where(F.col("c1").contains(F.col("first_author"))).collect())
     assert got == plain and len(got) > 6
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+text = st.text(alphabet="ab ,;[]%_", max_size=12)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(text, min_size=1, max_size=6), st.lists(text, min_size=1, max_size=5))
+def test_blocked_join_property(spark, c1s, names):
+    from pyspark.sql import functions as F
+    papers = spark.createDataFrame([(c, i) for i, c in enumerate(c1s)], "c1 string, citations int")
+    authors = spark.createDataFrame([(n,) for n in names], "first_author string")
+    got = sorted((r.first_author, r.citations) for r in citations.author_paper_match(authors, papers, k=3).collect())
+    want = sorted((n, i) for n in set(names) for i, c in enumerate(c1s) if n in c)
+    assert got == want
