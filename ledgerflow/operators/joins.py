@@ -18,3 +18,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def except_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct rows of ``left`` not in ``right``, columns aligned by name; NULLs
+    compare equal (set difference, as SQL EXCEPT)."""
+    return left.subtract(right.select(*left.columns))
+
+
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """Concatenate feeds by column name, keeping duplicates."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out

@@ -34,3 +34,8 @@ def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
 def load_layouts(spark: SparkSession, path: str) -> DataFrame:
     """Report layouts (idx, event_name) from city-tagged tab-separated files."""
     return read_tagged_tsv(spark, path, LAYOUT_SCHEMA).select("idx", "cityname", "event_name")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file (or folder of them) as one row per line, column ``value``."""
+    return spark.read.text(path)
