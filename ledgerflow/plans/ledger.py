@@ -147,10 +147,13 @@ def merge_balances(balances: DataFrame, deltas: DataFrame, names_from_deltas: bo
     both = old.unionByName(new)
     # The name comes from the delta row when there is one (or from the old row
     # when names are kept), even when that name is NULL.
+    # A key has one old row and at most one delta, so the per-key list is tiny;
+    # collecting it keeps the aggregate hash-based (a string max_by would force
+    # a sort of the whole balance table).
     prefer = F.col("_src") if names_from_deltas else -F.col("_src")
-    name = F.max_by(F.col("cust_name"), prefer)
+    pick = F.array_max(F.collect_list(F.struct(prefer.alias("p"), F.col("cust_name").alias("n"))))
     return both.groupBy("cust_no", "validity").agg(
-        name.alias("cust_name"), F.sum("points_val").alias("points_val"))
+        pick["n"].alias("cust_name"), F.sum("points_val").alias("points_val"))
 
 
 def ledger_deltas(ledger: DataFrame, cust_info: DataFrame | None) -> DataFrame:
