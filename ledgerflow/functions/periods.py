@@ -118,8 +118,8 @@ def expiry_bucket(as_of, years: int) -> Column:
 def in_period(col: Column, start: Column, end: Column, col_type: str = "date") -> Column:
     """``start <= col <= end`` with the bounds typed like the column, so the
     predicate reaches the Parquet scan when ``col`` is a bare column."""
-    if col_type == "timestamp":
-        return (col >= start.cast("timestamp")) & (col < F.date_add(end, 1).cast("timestamp"))
+    if col_type in ("timestamp", "timestamp_ntz"):
+        return (col >= start.cast(col_type)) & (col < F.date_add(end, 1).cast(col_type))
     if col_type == "string":
         d = F.coalesce(F.try_to_date(col, F.lit("yyyyMMdd")), F.try_to_date(col, F.lit("yyyy-MM-dd")))
         return d.between(start, end)

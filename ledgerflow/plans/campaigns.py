@@ -208,8 +208,8 @@ def execute_campaign(spark: SparkSession, sources: Sources, rules: DataFrame, pr
         log_rows.append((job_id, batch_id, rule.rule_id, rule.special_flag, attempt, f"{d:%Y%m%d}", start, end,
                          result))
     jobs = spark.createDataFrame(log_rows, "job_id string, batch_id string, rule_id string, special_flag int, "
-                                           "repetition int, data_date string, start_time timestamp, "
-                                           "end_time timestamp, result string")
+                                           "repetition int, data_date string, start_time timestamp_ntz, "
+                                           "end_time timestamp_ntz, result string")
     ok_jobs = [r[0] for r in log_rows if r[-1] == SUCCESS]
     if ok_jobs:
         staged_all = spark.read.parquet(*[f"{staging_path}/job_id={j}" for j in ok_jobs])

@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 SCHEMAS: dict[str, str] = {
     # loyalty points
     "point_rule": "rule_id string, special_flag int, rule_name string, source_table string, cust_pk string, "
-    "point_rule string, rule_cycle string, rule_state string, version string, desp string, create_time timestamp",
+    "point_rule string, rule_cycle string, rule_state string, version string, desp string, create_time timestamp_ntz",
     "point_prop": "prop_id string, rule_id string, special_flag int, source_table string, point_flag string, "
     "operation string, date_key string, prop_key string, compare string, prop_value string, prop_state string, "
     "desp string",
     "deposit_flow": "serial_no string, cust_no string, acct_no string, trans_dt date, trans_amt decimal(18,2), "
-    "fund_term int, trans_code string, chnl_code string, prod_type string, memo string, load_ts timestamp, "
+    "fund_term int, trans_code string, chnl_code string, prod_type string, memo string, load_ts timestamp_ntz, "
     "shard string",
     "cust_info": "cust_no string, cust_name string, cre_dt date, br_no string",
     "black_list": "cust_no string, black_type string, black_dt date, remark string",
@@ -30,7 +30,7 @@ SCHEMAS: dict[str, str] = {
     "point_account": "cust_no string, validity string, cust_name string, points_val bigint, timestamp string, "
     "bak1 string, bak2 string",
     "job_log": "job_id string, batch_id string, rule_id string, special_flag int, repetition int, "
-    "data_date string, start_time timestamp, end_time timestamp, result string",
+    "data_date string, start_time timestamp_ntz, end_time timestamp_ntz, result string",
     # click statistics
     "link_clicks": "daystr date, cityname string, mark_type string, click_count bigint",
     "button_clicks": "day date, cityname string, classname string, click_count bigint",
@@ -42,14 +42,17 @@ SCHEMAS: dict[str, str] = {
     "part": "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, p_retailprice double",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double, "
     "l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string, "
-    "l_shipdate timestamp",
+    "l_shipdate timestamp_ntz",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
-    "o_orderdate timestamp, o_orderpriority string",
-    "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
+    "o_orderdate timestamp_ntz, o_orderpriority string",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
     "pages": "page_id bigint, url string, html string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
+# Timestamps are stored without a time zone (wall-clock values); they are read
+# as timestamp_ntz so no result depends on the session time zone.
+
 # Unicode White_Space characters: tab, LF, VT, FF, CR, space, NEL, NBSP, Ogham space,
 # the U+2000..U+200A spaces, line and paragraph separators, narrow NBSP,
 # medium mathematical space and the ideographic space.
