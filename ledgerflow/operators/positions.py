@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpointed
+
 
 def with_position(df: DataFrame, order_col: str, name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order_col`` order (unique values).
@@ -15,7 +17,7 @@ def with_position(df: DataFrame, order_col: str, name: str = "position", partiti
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()))
     counts = sorted((r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect())
     offsets, total = {}, 0
     for pid, c in counts:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import as_date_col
 from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.session import checkpointed
 from ledgerflow.sources.tables import read_table
 
 # Button codes reported next to the page links: IM and phone contact buttons,
@@ -82,7 +83,7 @@ def click_stats(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: Da
     four times (and a lost executor cannot force a recomputation)."""
     sums = click_totals(click_feed(link_clicks, button_clicks, day))
     if materialize:
-        sums = sums.checkpoint(eager=True)
+        sums = checkpointed(sums)
     return label(zero_fill(sums, dictionary), dictionary)
 
 

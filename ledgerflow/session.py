@@ -47,3 +47,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
     return value
+
+
+def checkpointed(df):
+    """``df`` materialized in the shared checkpoint folder (lineage cut), so a
+    lost executor never forces its recomputation and later reuse reads it once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
