@@ -153,7 +153,19 @@ def run_rules(sources: Sources, rules: DataFrame, props: DataFrame, job_log: Dat
     customer, points, entry type and bucket. Finished rule runs are skipped."""
     todo = unfinished(select_rules(rules, props, cycle, keys), job_log, run_date)
     bucket = expiry_bucket(as_of if as_of is not None else run_date, years)
-    parts = [_award_entries(sources, r, run_date, mode) for r in todo]
+    parts = []
+    # Aggregate-scored rules reading the same table by the same customer column
+    # share one scan and one shuffle; row-scored rules run on their own.
+    groups: dict[tuple[str, str], list[rule_ops.Rule]] = {}
+    for r in todo:
+        if r.per_row:
+            parts.append(_award_entries(sources, r, run_date, mode))
+        else:
+            groups.setdefault((r.source or sources.default, r.customer_column), []).append(r)
+    for (source, _), members in groups.items():
+        aw = rule_ops.award_many(sources.tables[source], members, run_date, sources.blacklist_keys, mode=mode)
+        parts.append(aw.select("rule_id", "special_flag", "cust_no", F.col("points").alias("points_val"),
+                               F.lit("").alias("item")))
     if not parts:
         return _empty_entries(rules.sparkSession)
     entries = reduce(lambda a, b: a.unionByName(b), parts)
