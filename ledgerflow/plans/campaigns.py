@@ -234,7 +234,7 @@ def execute_campaign(spark: SparkSession, sources: Sources, rules: DataFrame, pr
 
 
 def ready_dates(start="2016-01-02", end="2018-01-01", spark: SparkSession | None = None) -> DataFrame:
-    """Every date of a span, taken as prepared (the readiness table's stand-in)."""
+    """Every date of a span, taken as prepared (when no readiness table is kept)."""
     return spark.range(1).select(F.explode(F.sequence(as_date_col(start), as_date_col(end))).alias(RUN_KEY))
 
 
@@ -348,7 +348,7 @@ def backfill_awards_job(spark: SparkSession, tables_dir: str, start: str = "2016
                            ready_dates(start, end, spark))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL statements the tests compare with
 
 PERIOD_BOUNDS_SQL = """
 WITH d AS (SELECT DISTINCT strptime(data_date, '%Y%m%d')::DATE AS r FROM job_log),

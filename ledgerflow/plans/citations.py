@@ -170,7 +170,7 @@ def author_impact_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_impact(_clean(spark, tables_dir), match="exact")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL statements the tests compare with
 
 CLEAN_PUBLICATIONS_SQL = r"""
 SELECT ti, so, c1, split_part(split_part(substr(c1, 2), ']', 1), '; ', 1) AS first_author,

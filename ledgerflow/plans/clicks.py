@@ -161,7 +161,7 @@ def report_export_job(spark: SparkSession, tables_dir: str, day: str | None = No
     return report_sections(click_stats(*_inputs(spark, tables_dir)), day)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL statements the tests compare with
 
 def _click_stats_sql(day: str | None = None) -> str:
     link_day = f"AND daystr = DATE '{day}'" if day else ""

@@ -436,7 +436,7 @@ def limit_rows_job(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFr
     return limit_rows(read_table(spark, tables_dir, "point_detail", ["sys_serial_no", "cust_no", "points_val"]), n)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL statements the tests compare with
 
 LATEST_CUST_INFO_SQL = """
 SELECT cust_no, cust_name, cre_dt FROM (
@@ -573,7 +573,7 @@ LEDGER_DB_WRITE_SQL = "SELECT * FROM point_detail"
 
 
 def _reverse_sql(selection: str, tag: str) -> str:
-    """Reference statement for a reversal: ``selection`` picks ledger rows (alias
+    """SQL statement for a reversal (used by the tests): ``selection`` picks ledger rows (alias
     p), ``tag`` is the SQL text of the run tag used in adjustment ids."""
     return f"""
 WITH sel AS (SELECT p.* FROM point_detail p WHERE {selection}

@@ -21,7 +21,7 @@ def con(sf_dir):
     (campaigns.pending_runs_job, campaigns.PENDING_RUNS_SQL),
     (campaigns.run_rules_job, campaigns.RUN_RULES_SQL),
 ])
-def test_matches_reference_sql(spark, sf_dir, con, job, sql):
+def test_matches_sql(spark, sf_dir, con, job, sql):
     assert_same(job(spark, sf_dir), con, sql)
 
 

@@ -16,7 +16,7 @@ def con(sf_dir):
     (citations.author_impact_job, citations.AUTHOR_IMPACT_SQL),
     (citations.author_impact_exact_job, citations.AUTHOR_IMPACT_EXACT_SQL),
 ])
-def test_matches_reference_sql(spark, sf_dir, con, job, sql):
+def test_matches_sql(spark, sf_dir, con, job, sql):
     assert_same(job(spark, sf_dir), con, sql)
 
 

@@ -16,7 +16,7 @@ def con(sf_dir):
     (clicks.click_stats_day_job, clicks.CLICK_STATS_DAY_SQL),
     (clicks.report_export_job, clicks.REPORT_EXPORT_SQL),
 ])
-def test_matches_reference_sql(spark, sf_dir, con, job, sql):
+def test_matches_sql(spark, sf_dir, con, job, sql):
     assert_same(job(spark, sf_dir), con, sql)
 
 

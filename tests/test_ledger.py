@@ -27,7 +27,7 @@ def con(sf_dir):
     (ledger.reverse_date_job, ledger.REVERSE_DATE_SQL),
     (ledger.reverse_rule_job, ledger.REVERSE_RULE_SQL),
 ])
-def test_matches_reference_sql(spark, sf_dir, con, job, sql):
+def test_matches_sql(spark, sf_dir, con, job, sql):
     assert_same(job(spark, sf_dir), con, sql)
 
 
