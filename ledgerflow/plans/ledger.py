@@ -322,8 +322,10 @@ def _first_job(spark: SparkSession, tables_dir: str):
     """The job of the ledger's first entry (smallest id): the example parameter
     of the reversal jobs."""
     first = read_table(spark, tables_dir, "point_detail", ["sys_serial_no", "bak2"]).orderBy("sys_serial_no").first()
+    if first is None:
+        return {"job_id": "", "data_date": "", "rule_id": ""}
     job = read_table(spark, tables_dir, "job_log").where(F.col("job_id") == first["bak2"]).first()
-    return job
+    return job or {"job_id": first["bak2"], "data_date": "", "rule_id": ""}
 
 
 def latest_cust_info_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,7 +425,7 @@ def bound_query_scan_job(spark: SparkSession, tables_dir: str, job_id: str | Non
     """By default the job id and run date of the job log's first row."""
     if job_id is None:
         first = read_table(spark, tables_dir, "job_log").orderBy("job_id").first()
-        job_id, from_date = first["job_id"], from_date or first["data_date"]
+        job_id, from_date = (first["job_id"], from_date or first["data_date"]) if first else ("", "")
     return bound_query_scan(read_table(spark, tables_dir, "point_detail"), job_id, from_date)
 
 
