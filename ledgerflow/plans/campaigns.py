@@ -265,10 +265,31 @@ def backfill_awards(sources: Sources, rules: DataFrame, props: DataFrame, job_lo
     for r in due_cycle_rows(uncalculated(dates, rules, job_log, weekly_on), weekly_on).collect():
         owed.setdefault(r["cycle"], []).append(r[RUN_KEY])
     parts = []
+    # Rules of one cycle reading the same table share their run dates and
+    # periods: one pairing of facts with run dates and one aggregate serve all
+    # of them. Rules that need every row (a gate before any period limit) or
+    # score rows go one by one.
+    groups: dict[tuple, list[rule_ops.Rule]] = {}
+    singles: list[rule_ops.Rule] = []
     for rule in rule_ops.load_rules(rules, props) if owed else []:
-        run_days = sorted(owed.get(rule.rule_cycle, []))
-        if not run_days:
+        if not owed.get(rule.rule_cycle):
             continue
+        dated = next((c.date_column for c in rule.ordered() if c.date_column), None)
+        if rule.per_row or dated is None or not rule_ops.first_filter_precedes_gates(rule):
+            singles.append(rule)
+        else:
+            groups.setdefault((rule.rule_cycle, rule.source or sources.default, rule.customer_column, dated),
+                              []).append(rule)
+    for (cycle, source, _, _), members in groups.items():
+        run_days = sorted(owed[cycle])
+        owed_df = spark.createDataFrame([(d,) for d in run_days], f"{RUN_KEY} date")
+        paired = rule_ops.for_run_dates(sources.tables[source], members[0], owed_df, RUN_KEY, quarter="previous",
+                                        max_days=len(run_days) * 366)
+        aw = rule_ops.award_many(paired, members, None, sources.blacklist_keys, mode=mode, quarter="previous",
+                                 run_key=RUN_KEY)
+        parts.append(aw.select(RUN_KEY, "rule_id", "special_flag", "cust_no", "points"))
+    for rule in singles:
+        run_days = sorted(owed[rule.rule_cycle])
         facts = sources.facts(rule)
         owed_df = spark.createDataFrame([(d,) for d in run_days], f"{RUN_KEY} date")
         paired = rule_ops.for_run_dates(facts, rule, owed_df, RUN_KEY, quarter="previous",

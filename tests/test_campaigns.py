@@ -89,3 +89,26 @@ def test_execute_campaign_rerun_safe(spark, small_dir, scratch):
     # Without the log row the rule runs again, but posts no entry twice.
     third = campaigns.execute_campaign(job_log=t("job_log"), **{**args, "ledger": ledger2})
     assert third.posting.ledger_entries.count() == 0
+
+
+def test_backfill_with_owed_dates(spark, small_dir):
+    from pyspark.sql import functions as F
+    from ledgerflow.plans import rules as rule_ops
+    from ledgerflow.sources.tables import read_table
+    # Drop the successes of two run dates so they are owed again.
+    owed_days = ("20170411", "20170401")
+    log = read_table(spark, small_dir, "job_log").where(~F.col("data_date").isin(*owed_days))
+    rules = read_table(spark, small_dir, "point_rule")
+    props = read_table(spark, small_dir, "point_prop")
+    src = campaigns.sources_from_tables(spark, small_dir)
+    dates = campaigns.ready_dates("2017-04-01", "2017-04-11", spark)
+    got = sorted(tuple(r) for r in campaigns.backfill_awards(src, rules, props, log, dates).collect())
+    want = []
+    for day in (dt.date(2017, 4, 1), dt.date(2017, 4, 11)):
+        due = {r.cycle for r in campaigns.due_cycle_rows(spark.createDataFrame([(day,)], "run_date date")).collect()}
+        for rule in rule_ops.load_rules(rules, props):
+            if rule.rule_cycle in due:
+                aw = rule_ops.award(src.facts(rule), rule, day, src.black_list, quarter="previous")
+                for r in aw.groupBy("cust_no").agg(F.sum("points").alias("p")).where("p != 0").collect():
+                    want.append((day, rule.rule_id, rule.special_flag, r.cust_no, r.p))
+    assert got == sorted(want) and got
