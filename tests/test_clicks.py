@@ -60,3 +60,13 @@ def test_export_sections_sorted(spark, sf_dir, scratch):
         back += spark.read.option("header", True).csv(f).collect()
     keys = [(r.daystr or "", r.cityname or "") for r in back]
     assert back and all(a[0] < b[0] or (a[0] == b[0] and a[1] >= b[1]) for a, b in zip(keys, keys[1:]))
+
+
+def test_zero_fill_preserves_totals(spark, sf_dir):
+    from pyspark.sql import functions as F
+    from ledgerflow.sources.tables import read_table
+    links, buttons, d = (read_table(spark, sf_dir, t) for t in ("link_clicks", "button_clicks", "buried_dict"))
+    sums = clicks.click_totals(clicks.click_feed(links, buttons))
+    filled = clicks.zero_fill(sums, d)
+    assert filled.agg(F.sum("click_count")).first()[0] == sums.agg(F.sum("click_count")).first()[0]
+    assert filled.where(F.col("click_count") == 0).count() > 0

@@ -82,3 +82,14 @@ def test_append_ledger_idempotent(spark):
     twice = ledger.append_ledger(once, staged)
     assert sorted(r.sys_serial_no for r in once.collect()) == ["e1", "e2"]
     assert sorted(r.sys_serial_no for r in twice.collect()) == ["e1", "e2"]
+
+
+def test_merge_law_on_tables(spark, sf_dir):
+    from ledgerflow.sources.tables import read_table
+    bal = read_table(spark, sf_dir, "point_account")
+    led = read_table(spark, sf_dir, "point_detail")
+    out = ledger.merge_balances(bal, ledger.ledger_deltas(led, None))
+    def total(df):
+        return df.agg(F.sum("points_val")).first()[0]
+    assert total(out) == total(bal) + total(led)
+    assert out.count() == out.select("cust_no", "validity").distinct().count()
