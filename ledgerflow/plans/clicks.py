@@ -53,9 +53,10 @@ def click_totals(feed: DataFrame) -> DataFrame:
         F.sum("click_count").alias("click_count"))
 
 
-def zero_fill(sums: DataFrame, dictionary: DataFrame) -> DataFrame:
+def zero_fill(sums: DataFrame, dictionary: DataFrame, drop_idle_cities: bool = False) -> DataFrame:
     """Add count-0 rows for dictionary codes missing on a day their city has
-    sums, and NULL-day rows for dictionary cities with no sums at all."""
+    sums, and NULL-day rows for dictionary cities with no sums at all (unless
+    ``drop_idle_cities``)."""
     pairs = bounded_broadcast(dictionary.select("cityname", "mark_type").distinct())
     city_days = sums.select("daystr", "cityname").distinct()
     grid = city_days.join(pairs, "cityname")
@@ -64,17 +65,22 @@ def zero_fill(sums: DataFrame, dictionary: DataFrame) -> DataFrame:
     idle = pairs.join(city_days.select("cityname").distinct(), "cityname", "left_anti") \
         .select(F.lit(None).cast("date").alias("daystr"), "cityname", "mark_type",
                 F.lit(0).cast("bigint").alias("click_count"))
-    return sums.unionByName(zeros).unionByName(idle)
+    out = sums.unionByName(zeros)
+    return out if drop_idle_cities else out.unionByName(idle)
 
 
-def label(stats: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Event names by (city, code); a key listed twice repeats the row, unknown codes get NULL."""
-    names = bounded_broadcast(dictionary.select("cityname", "mark_type", "event_name"))
+def label(stats: DataFrame, dictionary: DataFrame, unique_labels: bool = False) -> DataFrame:
+    """Event names by (city, code); a key listed twice repeats the row (or, with
+    ``unique_labels``, takes the entry with the lowest id); unknown codes get NULL."""
+    entries = dictionary.select("cityname", "mark_type", "event_name", "id")
+    if unique_labels:
+        entries = entries.groupBy("cityname", "mark_type").agg(F.min_by("event_name", "id").alias("event_name"))
+    names = bounded_broadcast(entries.select("cityname", "mark_type", "event_name"))
     return stats.join(names, ["cityname", "mark_type"], "left").select(*STATS_COLUMNS)
 
 
 def click_stats(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: DataFrame, day=None,
-                materialize: bool = True) -> DataFrame:
+                materialize: bool = True, drop_idle_cities: bool = False, unique_labels: bool = False) -> DataFrame:
     """The zero-filled, labelled daily click table (optionally of one day only).
 
     The sums feed the result, the zero-fill grid, the anti-join and the idle
@@ -84,7 +90,7 @@ def click_stats(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: Da
     sums = click_totals(click_feed(link_clicks, button_clicks, day))
     if materialize:
         sums = checkpointed(sums)
-    return label(zero_fill(sums, dictionary), dictionary)
+    return label(zero_fill(sums, dictionary, drop_idle_cities), dictionary, unique_labels)
 
 
 def replace_day(stats_day: DataFrame, table_path: str, day, staging_path: str) -> None:

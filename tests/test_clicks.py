@@ -70,3 +70,17 @@ def test_zero_fill_preserves_totals(spark, sf_dir):
     filled = clicks.zero_fill(sums, d)
     assert filled.agg(F.sum("click_count")).first()[0] == sums.agg(F.sum("click_count")).first()[0]
     assert filled.where(F.col("click_count") == 0).count() > 0
+
+
+def test_click_options(spark):
+    d = dt.date(2017, 1, 1)
+    links = spark.createDataFrame([(d, "hz", "a", 3)], "daystr date, cityname string, mark_type string, click_count bigint")
+    buttons = spark.createDataFrame([], "day date, cityname string, classname string, click_count bigint")
+    dictionary = spark.createDataFrame([(2, "p", "t", "hz", "A2", "a"), (1, "p", "t", "hz", "A1", "a"),
+                                        (4, "p", "t", "cd", "X", "x")],
+                                       "id bigint, purpose string, trigger string, cityname string, "
+                                       "event_name string, mark_type string")
+    plain = clicks.click_stats(links, buttons, dictionary, materialize=False)
+    assert sorted((r.cityname, r.event_name) for r in plain.collect()) == [("cd", "X"), ("hz", "A1"), ("hz", "A2")]
+    opt = clicks.click_stats(links, buttons, dictionary, materialize=False, drop_idle_cities=True, unique_labels=True)
+    assert [(r.cityname, r.event_name, r.click_count) for r in opt.collect()] == [("hz", "A1", 3)]
