@@ -156,6 +156,26 @@ def merge_balances(balances: DataFrame, deltas: DataFrame, names_from_deltas: bo
         pick["n"].alias("cust_name"), F.sum("points_val").alias("points_val"))
 
 
+def merge_small_deltas(balances: DataFrame, deltas: DataFrame, names_from_deltas: bool = True,
+                       max_keys: int = 2_000_000) -> DataFrame:
+    """:func:`merge_balances` for a normalised balance table (one row per trimmed
+    key, as every snapshot this module writes) and a small set of deltas.
+
+    The delta keys are broadcast (after a size check): balance rows without a
+    delta pass through untouched and the few rows with one are merged with the
+    deltas, so the balance table is scanned but never shuffled. Too many delta
+    keys fall back to the one-aggregate merge.
+    """
+    keys = deltas.select(tcust().alias("cust_no"), "validity").distinct()
+    if keys.limit(max_keys + 1).count() > max_keys:
+        return merge_balances(balances, deltas, names_from_deltas)
+    keys = F.broadcast(keys)
+    b = balances.select(tcust().alias("cust_no"), "validity", "cust_name", "points_val")
+    touched = b.join(keys, ["cust_no", "validity"], "left_semi")
+    untouched = b.join(keys, ["cust_no", "validity"], "left_anti")
+    return untouched.unionByName(merge_balances(touched, deltas, names_from_deltas).select(*BALANCE_COLUMNS))
+
+
 def ledger_deltas(ledger: DataFrame, cust_info: DataFrame | None) -> DataFrame:
     """Ledger entries summed per (trimmed customer, bucket), named after the
     customer's newest master record (NULL if none)."""
@@ -220,15 +240,17 @@ class Posting:
 
 
 def post_awards(staged: DataFrame, balances: DataFrame, cust_info: DataFrame, black_list: DataFrame,
-                as_of, years: int, ledger: DataFrame | None = None, tag: str = "post") -> Posting:
+                as_of, years: int, ledger: DataFrame | None = None, tag: str = "post",
+                normalised: bool = False) -> Posting:
     """Post one run's staged entries: total per customer, name and bucket them,
-    merge into the balances, then zero every bucket of customers to clear."""
+    merge into the balances, then zero every bucket of customers to clear.
+    ``normalised`` balances (a snapshot written here) take the map-only merge."""
     bucket = expiry_bucket(as_of, years)
     staged_b = staged.withColumn("validity", bucket)
     totals = staged_b.groupBy(tcust().alias("cust_no"), "validity").agg(F.sum("points_val").alias("points_val"))
     names = latest_cust_info(cust_info).select("cust_no", "cust_name")
     deltas = totals.join(names, "cust_no", "left")
-    merged = merge_balances(balances, deltas)
+    merged = merge_small_deltas(balances, deltas) if normalised else merge_balances(balances, deltas)
     cleared, clearing = clear_blacklisted(merged, black_list, tag)
     appended = staged_b if ledger is None else new_entries(ledger, staged_b)
     return Posting(cleared.select(*BALANCE_COLUMNS), appended, clearing)

@@ -93,3 +93,16 @@ def test_merge_law_on_tables(spark, sf_dir):
         return df.agg(F.sum("points_val")).first()[0]
     assert total(out) == total(bal) + total(led)
     assert out.count() == out.select("cust_no", "validity").distinct().count()
+
+
+def test_small_delta_merge_equals_full_merge(spark, sf_dir):
+    from ledgerflow.sources.tables import read_table
+    bal = ledger.merge_balances(read_table(spark, sf_dir, "point_account"),
+                                spark.createDataFrame([], BAL))  # a normalised snapshot
+    deltas = ledger.ledger_deltas(read_table(spark, sf_dir, "point_detail").where(F.col("occur_date") >= "20171201"),
+                                  None)
+    deltas = deltas.select("cust_no", "validity", "cust_name", "points_val")
+    from tests.helpers import rows_of
+    full = rows_of(ledger.merge_balances(bal, deltas).select(*ledger.BALANCE_COLUMNS))
+    small = rows_of(ledger.merge_small_deltas(bal, deltas))
+    assert full == small
