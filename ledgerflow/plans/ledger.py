@@ -275,7 +275,7 @@ class Reversal:
 
 def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame, black_list: DataFrame,
                     validity: str | None = None, tag: str = "reversal",
-                    cust_info: DataFrame | None = None) -> Reversal:
+                    cust_info: DataFrame | None = None, normalised: bool = False) -> Reversal:
     """Reverse the selected ledger entries once each, except for blacklisted
     customers, post the reversals, and clamp every negative balance to zero with
     an adjustment entry."""
@@ -291,12 +291,13 @@ def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame,
         (F.lit(validity) if validity else F.col("validity")).alias("validity"),
         neg.alias("points_val"), entry_type(neg).alias("points_type"), F.lit("reversal").alias("kind"))
     deltas = rev.groupBy("cust_no", "validity").agg(F.sum("points_val").alias("points_val"))
+    merge = merge_small_deltas if normalised else merge_balances
     if cust_info is not None:
         deltas = deltas.join(latest_cust_info(cust_info).select("cust_no", "cust_name"), "cust_no", "left")
-        merged = merge_balances(balances, deltas)
+        merged = merge(balances, deltas)
     else:
-        merged = merge_balances(balances, deltas.withColumn("cust_name", F.lit(None).cast("string")),
-                                names_from_deltas=False)
+        merged = merge(balances, deltas.withColumn("cust_name", F.lit(None).cast("string")),
+                       names_from_deltas=False)
     clamped, adj = clamp_balances(merged, tag)
     jobs = selected.select(F.col("bak2").alias("job_id")).distinct()
     return Reversal(rev.unionByName(adj).select(*ENTRY_COLUMNS), clamped.select(*BALANCE_COLUMNS), jobs)
