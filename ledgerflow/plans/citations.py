@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.sources.tables import read_table
 
 GRAM = 5

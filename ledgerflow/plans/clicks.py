@@ -10,8 +10,6 @@ check. Text compares exactly: no trimming or case folding.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

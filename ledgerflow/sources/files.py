@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_tagged_tsv(spark: SparkSession, path: str, schema: str, tag: str = "city",
