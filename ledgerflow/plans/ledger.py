@@ -538,10 +538,10 @@ SELECT cust_no, cust_name,
 FROM cust_info
 """
 
-LIMIT_ROWS_SQL = "SELECT sys_serial_no, cust_no, points_val FROM point_detail ORDER BY sys_serial_no LIMIT 100"
+LIMIT_ROWS_SQL = "SELECT sys_serial_no, cust_no, points_val FROM point_detail ORDER BY sys_serial_no NULLS FIRST LIMIT 100"
 
 BOUND_QUERY_SCAN_SQL = """
-WITH j AS (SELECT job_id, data_date FROM job_log ORDER BY job_id LIMIT 1)
+WITH j AS (SELECT job_id, data_date FROM job_log ORDER BY job_id NULLS FIRST LIMIT 1)
 SELECT p.sys_serial_no, p.cust_no, p.points_val FROM point_detail p, j
 WHERE p.bak2 = j.job_id AND p.occur_date >= j.data_date
 """
@@ -619,7 +619,7 @@ FROM m WHERE points_val < 0
 """
 
 
-_FIRST_JOB = "(SELECT bak2 FROM point_detail ORDER BY sys_serial_no LIMIT 1)"
+_FIRST_JOB = "(SELECT bak2 FROM point_detail ORDER BY sys_serial_no NULLS FIRST LIMIT 1)"
 _FIRST_DATE = f"(SELECT data_date FROM job_log WHERE job_id = {_FIRST_JOB})"
 _FIRST_RULE = f"(SELECT rule_id FROM job_log WHERE job_id = {_FIRST_JOB})"
 

@@ -97,8 +97,9 @@ def query_tokens(text: str) -> list[str]:
 
 
 def tokens(col: Column) -> Column:
-    """Lower-cased runs of letters or digits, each Han character a token of its own."""
-    spaced = F.regexp_replace(F.lower(col), r"(\p{IsHan})", " $1 ")
+    """Lower-cased runs of letters or digits, each Han character a token of its own;
+    a missing (NULL) field has no tokens, so it counts as length 0 in BM25."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(col, F.lit(""))), r"(\p{IsHan})", " $1 ")
     return F.regexp_extract_all(spaced, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 

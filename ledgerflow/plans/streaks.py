@@ -53,7 +53,7 @@ def streak_gate_job(spark, tables_dir: str, as_of_month: str = "2017-12", thresh
 STREAK_GATE_SQL = """
 WITH m AS (SELECT DISTINCT trim(cust_no) AS cust_pk, year(trans_dt) * 12 + month(trans_dt) - 1 AS m
            FROM deposit_flow WHERE trim(trans_code) = 'D001'),
-g AS (SELECT cust_pk, m, m - row_number() OVER (PARTITION BY cust_pk ORDER BY m) AS grp FROM m),
+g AS (SELECT cust_pk, m, m - row_number() OVER (PARTITION BY cust_pk ORDER BY m NULLS FIRST) AS grp FROM m),
 r AS (SELECT cust_pk, count(*) AS n, max(m) AS last_m FROM g GROUP BY cust_pk, grp)
 SELECT cust_pk AS cust_no, n AS current_value FROM r WHERE last_m = 2017 * 12 + 11 AND n >= 3
 """
