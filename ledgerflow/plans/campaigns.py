@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.periods import (CYCLES, TUESDAY, as_date_col, due_cycles, expiry_bucket,
                                           parse_date, period_case, weekday_shard)
 from ledgerflow.functions.scoring import entry_id, entry_type
+from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.plans import ledger as ledger_ops
 from ledgerflow.plans import rules as rule_ops
 from ledgerflow.sources.tables import read_table
@@ -78,6 +79,37 @@ def job_outcomes(job_log: DataFrame) -> DataFrame:
     )
 
 
+RUN_KEYS = ["rule_id", "special_flag", "data_date"]
+
+
+def rule_run_summary(job_log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Daily monitoring of rule runs: every (rule, flag, run date) of the job log
+    with its attempts and outcome, and what its jobs posted to the ledger
+    (``bak2`` holds the posting job): entries, distinct trimmed customers and net
+    points. A run that posted nothing shows zeros; entries of jobs missing from
+    the log belong to no run.
+
+    The job log (one row per attempt) is joined to the ledger after a size
+    check, then customers are counted in two aggregations, per (run, customer)
+    and then per run, both combined map-side: a run that posted a third of all
+    entries is still spread over many tasks."""
+    jobs = job_log.select("job_id", *RUN_KEYS).distinct()
+    posted = (ledger.select(F.col("bak2").alias("job_id"), ledger_ops.tcust().alias("cust_no"), "points_val")
+              .join(bounded_broadcast(jobs), "job_id"))
+    per_cust = posted.groupBy(*RUN_KEYS, "cust_no").agg(F.count(F.lit(1)).alias("_e"), F.sum("points_val").alias("_p"))
+    per_run = per_cust.groupBy(*RUN_KEYS).agg(F.sum("_e").alias("entries"), F.count("cust_no").alias("customers"),
+                                              F.sum("_p").alias("points"))
+    outcomes = job_log.groupBy(*RUN_KEYS).agg(
+        F.count(F.lit(1)).alias("attempts"), F.coalesce(F.bool_or(F.col("result") == SUCCESS), F.lit(False))
+        .alias("succeeded"))
+    sums = per_run.select(*[F.col(k).alias(f"_{k}") for k in RUN_KEYS], "entries", "customers", "points")
+    # NULL run keys form runs of their own, so they are matched null-safely.
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in RUN_KEYS])
+    return outcomes.join(sums, cond, "left").select(
+        *RUN_KEYS, "attempts", "succeeded",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("entries", "customers", "points")])
+
+
 def succeeded_runs(job_log: DataFrame) -> DataFrame:
     return (job_log.where(F.col("result") == SUCCESS)
             .select("rule_id", "special_flag", F.to_date("data_date", "yyyyMMdd").alias(RUN_KEY)).distinct())
@@ -343,6 +375,11 @@ def job_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_outcomes(read_table(spark, tables_dir, "job_log"))
 
 
+def rule_run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_run_summary(read_table(spark, tables_dir, "job_log"),
+                            read_table(spark, tables_dir, "point_detail", ["bak2", "cust_no", "points_val"]))
+
+
 def pending_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending_runs(read_table(spark, tables_dir, "point_rule"), read_table(spark, tables_dir, "job_log"))
 
@@ -413,6 +450,20 @@ SELECT rule_id, special_flag, data_date, count(*) AS attempts, arg_max(job_id, r
 FROM job_log GROUP BY 1, 2, 3
 """
 
+RULE_RUN_SUMMARY_SQL = """
+WITH j AS (SELECT DISTINCT job_id, rule_id, special_flag, data_date FROM job_log),
+o AS (SELECT rule_id, special_flag, data_date, count(*) AS attempts, coalesce(bool_or(result = '0'), false) AS succeeded
+      FROM job_log GROUP BY 1, 2, 3),
+p AS (SELECT j.rule_id, j.special_flag, j.data_date, count(*) AS entries, count(DISTINCT trim(d.cust_no)) AS customers,
+             sum(d.points_val) AS points
+      FROM point_detail d JOIN j ON d.bak2 = j.job_id GROUP BY 1, 2, 3)
+SELECT o.rule_id, o.special_flag, o.data_date, o.attempts, o.succeeded,
+       CAST(coalesce(p.entries, 0) AS BIGINT) AS entries, CAST(coalesce(p.customers, 0) AS BIGINT) AS customers,
+       CAST(coalesce(p.points, 0) AS BIGINT) AS points
+FROM o LEFT JOIN p ON o.rule_id IS NOT DISTINCT FROM p.rule_id AND o.special_flag IS NOT DISTINCT FROM p.special_flag
+                  AND o.data_date IS NOT DISTINCT FROM p.data_date
+"""
+
 BACKFILL_RULE_SOURCE_SQL = """
 SELECT r.rule_id, r.special_flag, coalesce(p.s, r.source_table) AS source_table
 FROM point_rule r LEFT JOIN (SELECT rule_id, max(source_table) AS s FROM point_prop GROUP BY 1) p USING (rule_id)

@@ -17,6 +17,7 @@ def con(sf_dir):
     (campaigns.due_cycles_job, campaigns.DUE_CYCLES_SQL),
     (campaigns.next_attempt_job, campaigns.NEXT_ATTEMPT_SQL),
     (campaigns.job_outcomes_job, campaigns.JOB_OUTCOMES_SQL),
+    (campaigns.rule_run_summary_job, campaigns.RULE_RUN_SUMMARY_SQL),
     (campaigns.backfill_rule_source_job, campaigns.BACKFILL_RULE_SOURCE_SQL),
     (campaigns.pending_runs_job, campaigns.PENDING_RUNS_SQL),
     (campaigns.run_rules_job, campaigns.RUN_RULES_SQL),
@@ -112,3 +113,20 @@ def test_backfill_with_owed_dates(spark, small_dir):
                 for r in aw.groupBy("cust_no").agg(F.sum("points").alias("p")).where("p != 0").collect():
                     want.append((day, rule.rule_id, rule.special_flag, r.cust_no, r.p))
     assert got == sorted(want) and got
+
+
+def test_rule_run_summary_small(spark):
+    log = spark.createDataFrame([
+        ("j1", "R1", 0, "20170101", "1"),   # failed attempt that still posted an entry
+        ("j2", "R1", 0, "20170101", "0"),   # its successful retry
+        ("j2", "R1", 0, "20170101", "0"),   # the same attempt logged twice
+        ("j3", "R2", 0, "20170101", "0"),   # a run that posted nothing
+        ("j4", None, 0, "20170102", "1"),   # a run without a rule id
+    ], "job_id string, rule_id string, special_flag int, data_date string, result string")
+    led = spark.createDataFrame([
+        ("j1", "c1", 5), ("j2", "c1 ", 5), ("j2", "c2", -3), ("j4", "c3", 1), ("j4", None, 2), ("jX", "c9", 7),
+    ], "bak2 string, cust_no string, points_val bigint")
+    got = {(r.rule_id, r.data_date): (r.attempts, r.succeeded, r.entries, r.customers, r.points)
+           for r in campaigns.rule_run_summary(log, led).collect()}
+    assert got == {("R1", "20170101"): (3, True, 3, 2, 7), ("R2", "20170101"): (1, True, 0, 0, 0),
+                   (None, "20170102"): (1, False, 2, 1, 3)}
