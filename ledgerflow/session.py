@@ -32,6 +32,39 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20,
+               max_partitions: int = 65536, broadcast_bytes: int = 64 << 20) -> dict[str, str]:
+    """SQL settings for a cluster run, sized from the bytes the jobs read.
+
+    File splits and shuffle partitions aim at ``partition_bytes`` each (never
+    fewer than two waves over ``cores``; at most ``max_partitions``, beyond which
+    partitions grow and sorts spill instead of the scheduler drowning in tasks).
+    Adaptive execution merges partitions that turn out small after filters and
+    partial aggregation and splits partitions of hot keys above the same size.
+    Spark broadcasts a join side on its own only below ``broadcast_bytes``; the
+    library's explicit broadcasts carry their own row-count check.
+    """
+    parts = min(max_partitions, max(2 * cores, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """Set runtime SQL settings (such as :func:`scale_conf`) on a running session."""
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     value = spark.conf.get("spark.checkpoint.dir", None)
