@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.sources.tables import read_table
 
 GRAM = 5
@@ -77,10 +78,15 @@ def author_paper_match(authors: DataFrame, papers: DataFrame, k: int = GRAM) ->
     """
     names = authors.select("first_author").where(F.col("first_author").isNotNull()).distinct()
     pcols = papers.columns
-    paper_grams = papers.select(*pcols, F.explode(_safe_grams(F.col("c1"), k)).alias("_gram"))
-    freq = paper_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
     long_names = names.where(F.length("first_author") >= k)
     name_grams = long_names.select("first_author", F.explode(_grams(F.col("first_author"), k)).alias("_gram"))
+    # Only grams that occur in some name can matter. When that set has a proven
+    # size bound it is broadcast, so each paper's grams are filtered as they are
+    # generated and the text-length blow-up never reaches a shuffle.
+    wanted = bounded_broadcast(name_grams.select("_gram").distinct())
+    paper_grams = (papers.select(*pcols, F.explode(_safe_grams(F.col("c1"), k)).alias("_gram"))
+                   .join(wanted, "_gram", "left_semi"))
+    freq = paper_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
     rarest = (name_grams.join(freq, "_gram", "left")
               .groupBy("first_author")
               .agg(F.min_by("_gram", F.struct(F.coalesce("_n", F.lit(0)), F.col("_gram"))).alias("_gram")))
@@ -88,7 +94,7 @@ def author_paper_match(authors: DataFrame, papers: DataFrame, k: int = GRAM) ->
     short_lengths = sorted(r[0] for r in names.where(F.length("first_author") < k)
                            .select(F.length("first_author")).distinct().collect())
     for n in short_lengths:
-        short = names.where(F.length("first_author") == n).withColumnRenamed("first_author", "_gram")
+        short = bounded_broadcast(names.where(F.length("first_author") == n).withColumnRenamed("first_author", "_gram"))
         subs = papers.select(*pcols, F.explode(_safe_grams(F.col("c1"), n) if n else _grams(F.col("c1"), 0))
                              .alias("_gram"))
         parts.append(subs.join(short, "_gram").withColumn("first_author", F.col("_gram")).drop("_gram"))
