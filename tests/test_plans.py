@@ -19,7 +19,8 @@ def plan_text(df) -> str:
 JOBS = [rules.award_per_customer_job, rules.award_per_row_job, rules.rule_conditions_job,
         rules.weekday_shard_award_job, ledger.merge_balances_job, ledger.reverse_job_job,
         ledger.balance_reconciliation_job, campaigns.pending_runs_job, campaigns.run_rules_job,
-        clicks.click_stats_job, citations.author_impact_job, citations.author_impact_exact_job]
+        clicks.click_stats_job, citations.author_impact_job, citations.author_impact_exact_job,
+        campaigns.rule_run_summary_job]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
@@ -41,3 +42,8 @@ def test_merge_is_hash_aggregated(spark, small_dir):
     deltas = ledger.ledger_deltas(read_table(spark, small_dir, "point_detail"), None)
     text = plan_text(ledger.merge_balances(read_table(spark, small_dir, "point_account"), deltas))
     assert "SortAggregate" not in text
+
+
+def test_run_summary_reads_three_ledger_columns(spark, small_dir):
+    text = plan_text(campaigns.rule_run_summary_job(spark, small_dir))
+    assert "ReadSchema: struct<cust_no:string,points_val:bigint,bak2:string>" in text
