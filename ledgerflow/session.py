@@ -72,10 +72,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder; only when none is set (local runs)
-    take a fresh temporary one."""
+    """Use the configured checkpoint folder. A local session without one takes a fresh
+    temporary folder; on a cluster, whose machines share no such folder, that is an error."""
     value = checkpoint_dir(spark)
     if value is None:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         value = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
