@@ -14,30 +14,32 @@ WINDOW = 13
 #: Windows up to which the benchmark is broadcast (about 100 bytes each); beyond it the join shuffles.
 BROADCAST_WINDOWS = 2_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def _words(text: str) -> Column:
-    lower = F.translate(F.coalesce(F.col(text), F.lit("")), _CAPITALS, _SMALL)
-    return F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0))
+    """Runs of ASCII letters, digits and non-ASCII characters, as written."""
+    return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), _BETWEEN), "")
 
 
-def _windows(words: Column, size: int) -> Column:
-    """Start and words of each run of ``size`` words."""
-    last = F.size(words) - size
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.array_join(F.slice(words, i + 1, size), " ").alias("window")))
+def _joined(words: Column) -> Column:
+    """Words in a row with A-Z in small letters; other letters keep their case."""
+    return F.translate(F.array_join(words, " "), _CAPITALS, _SMALL)
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``window``, its ``size`` in words and the ``items`` that hold it; a shorter item is one window."""
+    """``window``, its ``size`` in words and the ``items`` that hold it; a shorter item is one window.
+
+    ``anchor`` is the window's longest word, most likely its rarest, and ``shift`` its place.
+    """
     words = benchmark.select(F.col("item_id"), _words("text").alias("words")).where("size(words) > 0 and item_id is not null")
     size = F.least(F.size("words"), F.lit(window))
-    last = F.size("words") - size
-    each = F.transform(F.sequence(F.lit(0), last), lambda i: F.array_join(F.slice("words", i + 1, size), " "))
-    return words.select("item_id", size.alias("size"), F.explode(each).alias("window")) \
-        .groupBy("window", "size").agg(F.collect_set("item_id").alias("items"))
+    each = F.transform(F.sequence(F.lit(0), F.size("words") - size), lambda i: F.slice("words", i + 1, size))
+    longest = F.array_max(F.transform("own", lambda w, i: F.struct(F.length(w).alias("n"), (-i).alias("back"), w.alias("word"))))
+    return words.select("item_id", F.explode(each).alias("own")) \
+        .select("item_id", _joined(F.col("own")).alias("window"), F.size("own").alias("size"), longest.alias("a")) \
+        .groupBy("window", "size", F.lower("a.word").alias("anchor"), (-F.col("a.back")).alias("shift")).agg(F.collect_set("item_id").alias("items"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -45,29 +47,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     A word is hit if it lies in a repeated window; a document is contaminated from
     one word in twenty on. NULL and empty texts have no words. Repeated rows are
-    answered each; rows that share an id but not their text are kept apart.
+    answered each; ``text_hash`` tells rows apart that share an id.
     """
     windows = benchmark_windows(benchmark, window)
-    sizes = {r["size"]: r["count"] for r in windows.groupBy("size").count().collect()}  # at most `window` rows
-    if sum(sizes.values()) <= BROADCAST_WINDOWS:
+    count, shortest = windows.agg(F.count("*"), F.min(F.length("anchor"))).first()
+    if count <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    read = docs.select("doc_id", F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_hash"), _words("text").alias("words"))
-    each = F.concat(*[_windows(F.col("words"), n) for n in sorted(sizes)]) if sizes else \
-        F.array().cast("array<struct<at:int,window:string>>")
-    hits = read.select("doc_id", "text_hash", F.explode(each).alias("w")).select("doc_id", "text_hash", "w.at", "w.window") \
-        .join(windows, "window").select("doc_id", "text_hash", F.struct("at", (F.col("at") + F.col("size")).alias("end")).alias("span"), "items")
+    text_hash = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+    read = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_hash.alias("text_hash"), _words("text").alias("words"))
+    each = read.select("row", "doc_id", "text_hash", "words", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("at", "word"))
+    own = _joined(F.slice("words", F.greatest(F.col("at") - F.col("shift"), F.lit(0)) + 1, F.col("size")))
+    start = F.col("at") - F.col("shift")
+    # A document's first word stays in any case and stands for the document; words too short for an anchor go.
+    each = each.where(F.col("at").isNull() | (F.col("at") == 0) | (F.length("word") >= (shortest or 0) // 2))
+    found = each.join(windows, (F.lower("word") == F.col("anchor")) & (start >= 0) & (own == F.col("window")), "left") \
+        .where("window is not null or at is null or at = 0") \
+        .select("row", "doc_id", "text_hash", "n_words", "items",
+                F.when(F.col("window").isNotNull(), F.struct(start.alias("at"), (start + F.col("size")).alias("end"))).alias("span"))
     state = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n"))
     covered = F.aggregate(F.array_sort("spans"), state, lambda acc, s: F.struct(
         F.greatest(acc["end"], s["end"]).alias("end"),
         (acc["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["at"], acc["end"]))).alias("n")), lambda acc: acc["n"])
-    by_text = hits.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")) \
-        .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), covered.alias("n_hit"), "items")
-    counted = read.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"))
-    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    kind = benchmark.schema["item_id"].dataType.simpleString()
-    return counted.join(by_text, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash")), "left") \
-        .select("doc_id", "text_hash", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast(f"array<{kind}>")).alias("items"),
-                ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
+    return found.groupBy("row", "doc_id", "text_hash", "n_words") \
+        .agg(F.collect_set("span").alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items")) \
+        .select("doc_id", "text_hash", F.col("n_words").cast("long").alias("n_words"), covered.alias("n_hit"), "items") \
+        .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
