@@ -111,13 +111,15 @@ def _similar_sizes(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
-def _linked(pairs: DataFrame, marks: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar enough."""
+def _linked(pairs: DataFrame, marks: DataFrame, sets: DataFrame, closest: bool) -> DataFrame:
+    """The pairs ``a``, ``b`` that are similar enough; with ``closest`` only each ``a``'s likeliest pair is tried."""
     sides = [marks.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab"]
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda acc, n: acc + n)
     # |x n y| <= (|x| + |y| - d) / 2 and the union is the rest
     both, all_ = F.col("n_a") + F.col("n_b") - differ, F.col("n_a") + F.col("n_b") + differ
-    near = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * both >= PERCENT * all_).select("a", "b")
+    near = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", both.alias("both"), all_.alias("all")).where(100 * F.col("both") >= PERCENT * F.col("all"))
+    if closest:
+        near = near.groupBy("a").agg(F.max_by("b", F.struct(F.col("both") / F.col("all"), "b")).alias("b"))
     grams = [sets.select(F.col("id").alias(s), F.col("grams").alias(f"grams_{s}")) for s in "ab"]
     return near.join(grams[0], "a").join(grams[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(_intersect, "a long, b long")
 
@@ -163,8 +165,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             left = members.join(apart, ["tile", "band"])
             right = left.select("tile", "band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("own").alias("other_own"))
             pairs = left.join(right, ["tile", "band"]).where("own < other_own").where(_similar_sizes(F.col("n"), F.col("other_n"))).select("id", "other")
-        pairs = pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
-        new = checkpointed(_linked(pairs, marks, sets))
+        new = checkpointed(_linked(pairs.toDF("a", "b").distinct(), marks, sets, turn < HEADS))
         links = new if links is None else links.unionByName(new)
         found = components(links)
     classes = sets_of.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
