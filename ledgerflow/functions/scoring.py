@@ -55,7 +55,7 @@ def score_points(measure: Column, formula: Formula, mode: str = "float") -> Colu
     if mode == "float":
         points = idiv(measure * pts, per)
     elif mode == "int":
-        points = idiv(idiv(measure.cast("decimal(38,0)"), per) * pts, F.lit(Decimal(1)))
+        points = idiv(idiv(idiv(measure, F.lit(Decimal(1))), per) * pts, F.lit(Decimal(1)))
     else:
         raise ValueError(f"unknown scoring mode {mode!r}")
     if formula.cap > 0:

@@ -13,10 +13,11 @@ with its real result, one posting per batch, and job-log rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import (CYCLES, TUESDAY, as_date_col, due_cycles, expiry_bucket,
@@ -27,6 +28,8 @@ from ledgerflow.plans import ledger as ledger_ops
 from ledgerflow.plans import rules as rule_ops
 from ledgerflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SUCCESS, FAILED = "0", "1"
 CALCULATED, CALC_FAILED = "2", "3"
 RUN_KEY = "run_date"
@@ -238,15 +241,18 @@ def execute_campaign(spark: SparkSession, sources: Sources, rules: DataFrame, pr
         start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         result = SUCCESS
         try:
-            staged = _award_entries(sources, rule, d, mode).select(
+            awards = _award_entries(sources, rule, d, mode)
+            equal = Window.partitionBy("cust_no", "item").orderBy("points_val")
+            staged = awards.withColumn("_nth", F.row_number().over(equal)).select(
                 entry_id(F.lit(rule.rule_id), F.lit(rule.special_flag), F.lit(f"{d:%Y%m%d}"), F.col("cust_no"),
-                         F.col("item")).alias("sys_serial_no"),
+                         F.col("item"), F.col("_nth")).alias("sys_serial_no"),
                 F.lit(f"{d:%Y%m%d}").alias("occur_date"), F.lit("000000").alias("occur_time"),
                 entry_type(F.col("points_val")).alias("points_type"), "cust_no", "points_val",
                 F.lit("0").alias("status"), F.lit(rule.rule_name).alias("remark"), F.lit(job_id).alias("bak2"),
                 F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.special_flag).alias("special_flag"))
             staged.write.mode("overwrite").parquet(f"{staging_path}/job_id={job_id}")
         except Exception:  # the rule's real result goes to the log; the batch goes on
+            log.exception("rule %s %s failed for %s", rule.rule_id, rule.special_flag, d)
             result = FAILED
         end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         log_rows.append((job_id, batch_id, rule.rule_id, rule.special_flag, attempt, f"{d:%Y%m%d}", start, end,

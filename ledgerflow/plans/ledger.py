@@ -258,9 +258,13 @@ def post_awards(staged: DataFrame, balances: DataFrame, cust_info: DataFrame, bl
 
 def commit_posting(posting: Posting, ledger_path: str, balances_path: str) -> None:
     """Write a posting: ledger entries and clearing entries first (append), then
-    the balance snapshot to ``balances_path``, which must be a new location."""
+    the balance snapshot to ``balances_path``, which must be a new location.
+
+    Clearing entries that an earlier, stopped commit has written are not written
+    again; a posting made with ``ledger`` leaves out such awards itself."""
     posting.ledger_entries.write.mode("append").parquet(ledger_path)
-    posting.clearing_entries.write.mode("append").parquet(ledger_path)
+    written = posting.clearing_entries.sparkSession.read.parquet(ledger_path).select("sys_serial_no")
+    new_entries(written, posting.clearing_entries).write.mode("append").parquet(ledger_path)
     posting.balances.write.mode("errorifexists").parquet(balances_path)
 
 
@@ -281,9 +285,9 @@ def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame,
     an adjustment entry."""
     sel = selected.join(bounded_broadcast(blacklisted_keys(black_list)).withColumnRenamed("cust_no", "_ck"),
                         tcust() == F.col("_ck"), "left_anti")
-    if "reverses_id" in ledger.columns:
-        done = ledger.where(F.col("reverses_id").isNotNull()).select(F.col("reverses_id").alias("sys_serial_no"))
-        sel = sel.join(done, "sys_serial_no", "left_anti")
+    # A reversal's id follows from its entry's, so the ledger tells which entries are reversed already.
+    sel = sel.withColumn("_reversal", entry_id(F.lit("reversal"), F.col("sys_serial_no")))
+    sel = sel.join(ledger.select(F.col("sys_serial_no").alias("_reversal")), "_reversal", "left_anti")
     neg = -F.col("points_val")
     rev = sel.select(
         entry_id(F.lit("reversal"), F.col("sys_serial_no")).alias("sys_serial_no"),

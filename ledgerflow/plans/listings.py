@@ -12,19 +12,16 @@ without a full sort.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 
-import regex
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-FEED_FIELDS = [
-    "res_id", "res_type", "pc_detail_url", "m_detail_url", "city_name", "area_name", "business_circle_name",
-    "residential_name", "property_address", "house_type", "build_area", "orientation", "floor", "fitment_type",
-    "price", "apartment_type", "rent_type", "audit_status", "audit_time", "wbo_call_count",
-    "wbo_mobile_call_count", "house_room_features", "datestr",
-]
+# Fields of a feed line that the jobs read, by position; the others only count.
+READ_FIELDS = {0: "res_id", 3: "m_detail_url", 4: "city_name", 5: "area_name", 6: "business_circle_name", 7: "residential_name",
+               8: "property_address", 9: "house_type", 11: "orientation", 14: "price", 16: "rent_type", 22: "datestr"}
+FEED_FIELDS = [READ_FIELDS.get(i, f"field_{i}") for i in range(23)]
 KEPT_FIELDS = ["res_id", "city_name", "area_name", "business_circle_name", "residential_name", "property_address",
                "house_type", "orientation", "price", "rent_type", "datestr"]
 # City names of the feed and their routing codes; anything else routes to hz.
@@ -32,6 +29,8 @@ CITY_CODES = {"上海市": "sh", "南京市": "nj", "苏州市": "sz"}
 DEFAULT_CITY = "hz"
 WHOLE_FLAT, SHARED = "zheng", "he"
 K1, B = 1.2, 0.75
+# Unicode blocks of Han characters.
+HAN = "\u2e80-\u2fdf\u3005\u3007\u3021-\u3029\u3038-\u303b\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 
 
 @dataclass
@@ -76,13 +75,17 @@ def ingest(feed: DataFrame) -> Ingest:
 
 def store(spark: SparkSession, accepted: DataFrame, path: str, existing: DataFrame | None = None) -> DataFrame:
     """Append listings partitioned by city and kind; a res_id already present in
-    its partition is a conflict and is returned, not overwritten."""
+    its partition is a conflict and is returned, not overwritten. Of listings that
+    share a res_id within the feed the first by its fields is stored, the others
+    are conflicts too."""
     keys = ["city_code", "kind", "res_id"]
-    fresh = accepted.dropDuplicates(keys)
-    conflicts = accepted.limit(0)
+    order = Window.partitionBy(*keys).orderBy(*accepted.columns)
+    numbered = accepted.withColumn("_place", F.row_number().over(order))
+    fresh = numbered.where("_place = 1").drop("_place")
+    conflicts = numbered.where("_place > 1").drop("_place")
     if existing is not None:
         present = existing.select(*keys)
-        conflicts = accepted.join(present, keys, "left_semi")
+        conflicts = conflicts.unionByName(fresh.join(present, keys, "left_semi"))
         fresh = fresh.join(present, keys, "left_anti")
     fresh.write.mode("append").partitionBy("city_code", "kind").parquet(path)
     return conflicts
@@ -92,8 +95,8 @@ def store(spark: SparkSession, accepted: DataFrame, path: str, existing: DataFra
 
 def query_tokens(text: str) -> list[str]:
     """Tokens of a query string, by the same rule as :func:`tokens`."""
-    spaced = regex.sub(r"(\p{Han})", r" \1 ", (text or "").lower())
-    return regex.findall(r"[\p{L}\p{N}]+", spaced)
+    spaced = re.sub(f"([{HAN}])", r" \1 ", (text or "").lower())
+    return re.findall(r"[^\W_]+", spaced)
 
 
 def tokens(col: Column) -> Column:
