@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from ledgerflow.session import checkpointed
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one ``b`` only, and no ``b`` hangs on another id."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("below"), F.lit(0).alias("above")) \
+        .unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+    return ends.groupBy("id").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below > 1 - above and below > 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and the smallest id that it reaches as ``component``, for ids that aren't the smallest themselves.
 
@@ -16,15 +23,11 @@ def components(links: DataFrame) -> DataFrame:
     below, until every id hangs on its component's smallest.
     """
     edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        seen = state
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = checkpointed(down.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

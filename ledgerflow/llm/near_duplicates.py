@@ -28,8 +28,10 @@ SHINGLE = 5
 PERCENT = 80
 BUCKETS, ROWS = 64, 6
 BITS = 1024
+#: A bitmap is a struct of 64-bit parts.
+PARTS = [f"p{i}" for i in range(BITS // 64)]
 #: Rounds in which a tile's texts meet one head before the groups left over meet in full.
-HEADS = 3
+HEADS = 2
 
 _SLICE = {"size": 1 << 20, "most_rows": 4096}
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, BUCKETS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -81,11 +83,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row = np.repeat(np.arange(part.rows), n)
                 odd = np.bincount(row * BITS + (hashes & np.uint64(BITS - 1)).astype(np.int64), minlength=part.rows * BITS) % 2
                 bits = np.packbits(odd.reshape(part.rows, BITS).astype(bool), axis=1)
-            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.view(np.int64).shape[1]).cast(pa.list_(pa.int64()))
-                     for x in (np.ascontiguousarray(tiles), np.ascontiguousarray(bits))]
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(tiles.view(np.int64).ravel()), BUCKETS).cast(pa.list_(pa.int64()))
+            parts = pa.StructArray.from_arrays([pa.array(x) for x in np.ascontiguousarray(bits).view(np.int64).T.copy()], PARTS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(part.first, part.rows), pa.array(n.astype(np.int64)), pa.array(prints[:, 0].view(np.int64)),
-                 pa.array(prints[:, 1].view(np.int64)), *lists], ["doc_id", "n", "print_1", "print_2", "tiles", "bits"])
+                 pa.array(prints[:, 1].view(np.int64)), lists, parts], ["doc_id", "n", "print_1", "print_2", "tiles", "bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,17 +113,48 @@ def _similar_sizes(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
-def _linked(pairs: DataFrame, marks: DataFrame, sets: DataFrame, closest: bool) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar enough; with ``closest`` only each ``a``'s likeliest pair is tried."""
-    sides = [marks.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab"]
-    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda acc, n: acc + n)
-    # |x n y| <= (|x| + |y| - d) / 2 and the union is the rest
-    both, all_ = F.col("n_a") + F.col("n_b") - differ, F.col("n_a") + F.col("n_b") + differ
-    near = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", both.alias("both"), all_.alias("all")).where(100 * F.col("both") >= PERCENT * F.col("all"))
-    if closest:
-        near = near.groupBy("a").agg(F.max_by("b", F.struct(F.col("both") / F.col("all"), "b")).alias("b"))
+def _bounds(n_a: Column, bits_a: Column, n_b: Column, bits_b: Column) -> tuple[Column, Column]:
+    """Twice the most n-grams that two sets share, and twice the least size of their union then.
+
+    Sets whose bitmaps differ in d places share (n_a + n_b - d) / 2 at most.
+    """
+    differ = sum((F.bit_count(bits_a[p].bitwiseXOR(bits_b[p])) for p in PARTS), F.lit(0))
+    return n_a + n_b - differ, n_a + n_b + differ
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough, by exact intersection."""
     grams = [sets.select(F.col("id").alias(s), F.col("grams").alias(f"grams_{s}")) for s in "ab"]
-    return near.join(grams[0], "a").join(grams[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(_intersect, "a long, b long")
+    return pairs.join(grams[0], "a").join(grams[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(_intersect, "a long, b long")
+
+
+def _head_pairs(members: DataFrame, marks: DataFrame, turn: int) -> DataFrame:
+    """Each text with the likeliest of its tiles' heads that its group doesn't hold yet."""
+    order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
+    heads = checkpointed(members.groupBy("tile", "band").agg(F.min_by(F.struct("id", "n", "own"), order).alias("head")))
+    pairs = members.join(heads, ["tile", "band"]).where(F.col("own") != F.col("head.own")) \
+        .where(_similar_sizes(F.col("n"), F.col("head.n"))).select(F.col("id").alias("a"), F.col("head.id").alias("b")).distinct()
+    sides = [marks.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab"]
+    both, all_ = _bounds(*map(F.col, ["n_a", "bits_a", "n_b", "bits_b"]))
+    near = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", both.alias("both"), all_.alias("all"))
+    return near.where(100 * F.col("both") >= PERCENT * F.col("all")) \
+        .groupBy("a").agg(F.max_by("b", F.struct(F.col("both") / F.col("all"), "b")).alias("b"))
+
+
+def _tile_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
+    """All pairs of texts of different groups within a tile that their bitmaps allow.
+
+    The bitmaps travel with the members, so a pair that they rule out is never a row.
+    """
+    apart = members.groupBy("tile", "band").agg((F.min("own") != F.max("own")).alias("apart"), F.min("guest").alias("guests")) \
+        .where("apart and not guests").select("tile", "band")
+    left = checkpointed(members.join(apart, ["tile", "band"]).join(marks.select("id", "bits"), "id"))
+    right = left.select("tile", "band", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "own", "guest", "bits")])
+    both, all_ = _bounds(*map(F.col, ["n", "bits", "other_n", "other_bits"]))
+    # Two guests of a band meet in their own band.
+    return left.join(right, ["tile", "band"]).where("own < other_own and not (guest and other_guest)") \
+        .where(_similar_sizes(F.col("n"), F.col("other_n"))).where(100 * both >= PERCENT * all_) \
+        .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -134,16 +167,18 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = checkpointed(texts.mapInArrow(
-        _signatures, "doc_id long, n long, print_1 long, print_2 long, tiles array<long>, bits array<long>"))
+        _signatures, "doc_id long, n long, print_1 long, print_2 long, tiles array<long>, bits struct<" + ",".join(f"{p}:long" for p in PARTS) + ">"))
     same = ["print_1", "print_2", "n"]
     sets_of = signed.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"))
     first = signed.join(sets_of.select(F.col("id").alias("doc_id"), *same), ["doc_id", *same]).dropDuplicates(["doc_id"])
     rows = first.select(F.col("doc_id").alias("id"), "n", F.explode("tiles").alias("tile"))
     shared = rows.groupBy("tile").count().where("count > 1").select("tile")
     band = F.floor(F.log("n") / float(np.log(100 / PERCENT))).cast("int")
-    tiles = checkpointed(rows.join(shared, "tile").select("id", "n", "tile", F.explode(F.array(band, band + 1)).alias("band")))
+    tiles = checkpointed(rows.join(shared, "tile").select(
+        "id", "n", "tile", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest")))).alias("at"))
+        .select("id", "n", "tile", "at.*"))
     ids = tiles.select("id").distinct()
-    marks = first.select(F.col("doc_id").alias("id"), "n", "bits").join(ids, "id")
+    marks = checkpointed(first.select(F.col("doc_id").alias("id"), "n", "bits").join(ids, "id"))
     # An id that is repeated with different texts stands for the first of them.
     sets = checkpointed(texts.withColumnRenamed("doc_id", "id").join(ids, "id").groupBy("id").agg(F.min("text").alias("text")).mapInArrow(_sets, "id long, grams binary"))
 
@@ -152,21 +187,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             return tiles.withColumn("own", F.col("id"))
         return tiles.join(found, "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
 
-    links, found = None, None
+    found = None
     for turn in range(HEADS + 1):
         members = grouped(found)
-        if turn < HEADS:
-            order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-            heads = members.groupBy("tile", "band").agg(F.min_by(F.struct("id", "n", "own"), order).alias("head"))
-            pairs = members.join(heads, ["tile", "band"]).where(F.col("own") != F.col("head.own")) \
-                .where(_similar_sizes(F.col("n"), F.col("head.n"))).select("id", F.col("head.id").alias("other"))
-        else:
-            apart = members.groupBy("tile", "band").agg((F.min("own") != F.max("own")).alias("apart")).where("apart").drop("apart")
-            left = members.join(apart, ["tile", "band"])
-            right = left.select("tile", "band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("own").alias("other_own"))
-            pairs = left.join(right, ["tile", "band"]).where("own < other_own").where(_similar_sizes(F.col("n"), F.col("other_n"))).select("id", "other")
-        new = checkpointed(_linked(pairs.toDF("a", "b").distinct(), marks, sets, turn < HEADS))
-        links = new if links is None else links.unionByName(new)
+        pairs = _head_pairs(members, marks, turn) if turn < HEADS else _tile_pairs(members, marks)
+        new = checkpointed(_linked(pairs, sets))
+        links = new if found is None else new.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b")))
         found = components(links)
     classes = sets_of.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", *same).join(classes, same, "left").select(
