@@ -25,7 +25,8 @@ def components(links: DataFrame) -> DataFrame:
     edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        # Written first, so the join can split the rows of an id with very many neighbours.
+        least = checkpointed(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
         up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
