@@ -1,6 +1,6 @@
 """Words of whole texts as 64-bit hashes, computed on Arrow's own text buffers.
 
-Texts are taken in slices of a few megabytes (a longer text is a slice of its
+Texts are taken in slices of about a megabyte (a longer text is a slice of its
 own), so a task's memory does not grow with its partition.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
