@@ -279,10 +279,13 @@ class Reversal:
 
 def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame, black_list: DataFrame,
                     validity: str | None = None, tag: str = "reversal",
-                    cust_info: DataFrame | None = None, normalised: bool = False) -> Reversal:
+                    cust_info: DataFrame | None = None, normalised: bool = False,
+                    jobs: DataFrame | None = None) -> Reversal:
     """Reverse the selected ledger entries once each, except for blacklisted
     customers, post the reversals, and clamp every negative balance to zero with
-    an adjustment entry."""
+    an adjustment entry. ``jobs`` (``job_id``) are the jobs to mark reversed, such as
+    :func:`jobs_of_date` finds; by default those with selected entries, which leaves
+    out jobs that posted nothing."""
     sel = selected.join(bounded_broadcast(blacklisted_keys(black_list)).withColumnRenamed("cust_no", "_ck"),
                         tcust() == F.col("_ck"), "left_anti")
     # A reversal's id follows from its entry's, so the ledger tells which entries are reversed already.
@@ -303,7 +306,8 @@ def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame,
         merged = merge(balances, deltas.withColumn("cust_name", F.lit(None).cast("string")),
                        names_from_deltas=False)
     clamped, adj = clamp_balances(merged, tag)
-    jobs = selected.select(F.col("bak2").alias("job_id")).distinct()
+    if jobs is None:
+        jobs = selected.select(F.col("bak2").alias("job_id")).distinct()
     return Reversal(rev.unionByName(adj).select(*ENTRY_COLUMNS), clamped.select(*BALANCE_COLUMNS), jobs)
 
 
@@ -312,15 +316,24 @@ def select_job(ledger: DataFrame, job_id: str) -> DataFrame:
     return ledger.where(F.col("bak2") == F.lit(str(job_id)))
 
 
+def jobs_of_date(job_log: DataFrame, data_date: str) -> DataFrame:
+    """Ids of a run date's successful jobs, also of those that posted nothing."""
+    return job_log.where((F.col("data_date") == data_date) & (F.col("result") == SUCCESS)).select("job_id").distinct()
+
+
+def jobs_of_rule(job_log: DataFrame, rule_id: str, start: str, end: str) -> DataFrame:
+    """Ids of a rule's successful jobs with run dates from ``start`` to ``end``."""
+    return job_log.where((F.col("rule_id") == rule_id) & F.col("data_date").between(start, end)
+                         & (F.col("result") == SUCCESS)).select("job_id").distinct()
+
+
 def select_date(ledger: DataFrame, job_log: DataFrame, data_date: str) -> DataFrame:
-    jobs = job_log.where((F.col("data_date") == data_date) & (F.col("result") == SUCCESS)) \
-        .select(F.col("job_id").alias("bak2"))
+    jobs = jobs_of_date(job_log, data_date).select(F.col("job_id").alias("bak2"))
     return ledger.join(F.broadcast(jobs), "bak2", "left_semi")
 
 
 def select_rule(ledger: DataFrame, job_log: DataFrame, rule_id: str, start: str, end: str) -> DataFrame:
-    jobs = job_log.where((F.col("rule_id") == rule_id) & F.col("data_date").between(start, end)
-                         & (F.col("result") == SUCCESS)).select(F.col("job_id").alias("bak2"))
+    jobs = jobs_of_rule(job_log, rule_id, start, end).select(F.col("job_id").alias("bak2"))
     return ledger.join(F.broadcast(jobs), "bak2", "left_semi")
 
 

@@ -42,3 +42,15 @@ def test_listings_that_share_an_id_within_a_feed_are_conflicts(spark, scratch):
     conflicts = listings.store(spark, rows, f"{scratch}/listings")
     assert [(r["res_id"], r["area_name"]) for r in conflicts.collect()] == [("r1", "b")]
     assert spark.read.parquet(f"{scratch}/listings").count() == 2
+
+
+def test_jobs_that_posted_nothing_are_marked_reversed(spark):
+    log = spark.createDataFrame([("j1", "r", "20200102", "0"), ("j2", "r", "20200102", "0"), ("j3", "r", "20200103", "0")],
+                                "job_id string, rule_id string, data_date string, result string")
+    entries = spark.createDataFrame([("e1", "c1", 5, "j1", "20201231")], "sys_serial_no string, cust_no string, points_val long, bak2 string, validity string")
+    balances = spark.createDataFrame([("c1", "20201231", "n", 5)], "cust_no string, validity string, cust_name string, points_val long")
+    nobody = spark.createDataFrame([], "cust_no string, black_type string")
+    found = ledger.reverse_entries(ledger.select_date(entries, log, "20200102"), entries, balances, nobody,
+                                   jobs=ledger.jobs_of_date(log, "20200102"))
+    marked = {r["job_id"]: r["result"] for r in ledger.mark_reversed(log, found.jobs).collect()}
+    assert marked == {"j1": ledger.REVERSED, "j2": ledger.REVERSED, "j3": "0"}
