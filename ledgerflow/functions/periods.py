@@ -115,12 +115,18 @@ def expiry_bucket(as_of, years: int) -> Column:
     return F.concat((F.year(as_date_col(as_of)) + F.lit(int(years))).cast("string"), F.lit("1231"))
 
 
+def as_day(col: Column, col_type: str = "date") -> Column:
+    """The day of a date, timestamp or text column ('yyyyMMdd' or 'yyyy-MM-dd'); NULL for other text."""
+    if col_type == "string":
+        return F.coalesce(F.try_to_date(col, "yyyyMMdd"), F.try_to_date(col, "yyyy-MM-dd"))
+    return col if col_type == "date" else col.cast("date")
+
+
 def in_period(col: Column, start: Column, end: Column, col_type: str = "date") -> Column:
     """``start <= col <= end`` with the bounds typed like the column, so the
     predicate reaches the Parquet scan when ``col`` is a bare column."""
     if col_type in ("timestamp", "timestamp_ntz"):
         return (col >= start.cast(col_type)) & (col < F.date_add(end, 1).cast(col_type))
     if col_type == "string":
-        d = F.coalesce(F.try_to_date(col, F.lit("yyyyMMdd")), F.try_to_date(col, F.lit("yyyy-MM-dd")))
-        return d.between(start, end)
+        return as_day(col, col_type).between(start, end)
     return col.between(start, end)

@@ -43,8 +43,8 @@ def idiv(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def score_points(measure: Column, formula: Formula, mode: str = "float") -> Column:
-    """Points for a decimal or integral measure; NULL measures give NULL.
+def score_points(measure: Column, formula: Formula, mode: str = "float", n: Column | None = None) -> Column:
+    """Points for a decimal or integral measure, or for the mean ``measure / n``; NULL measures give NULL.
 
     ``float`` mode: ``measure / per * points``; ``int`` mode:
     ``trunc(trunc(measure) / per) * points``. The result is lowered to the cap
@@ -52,10 +52,11 @@ def score_points(measure: Column, formula: Formula, mode: str = "float") -> Colu
     """
     per = F.lit(formula.per)
     pts = F.lit(formula.points)
+    n = F.lit(1) if n is None else F.nullif(n, F.lit(0))
     if mode == "float":
-        points = idiv(measure * pts, per)
+        points = idiv(measure * pts, per * n)
     elif mode == "int":
-        points = idiv(idiv(idiv(measure, F.lit(Decimal(1))), per) * pts, F.lit(Decimal(1)))
+        points = idiv(idiv(idiv(measure, n), per) * pts, F.lit(Decimal(1)))
     else:
         raise ValueError(f"unknown scoring mode {mode!r}")
     if formula.cap > 0:

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,14 @@ log = logging.getLogger(__name__)
 
 SUCCESS, FAILED = "0", "1"
 CALCULATED, CALC_FAILED = "2", "3"
+PREPARED, NOT_CALCULATED = "0", "1"
 RUN_KEY = "run_date"
+JOB_SCHEMA = ("job_id string, batch_id string, rule_id string, special_flag int, repetition int, data_date string, "
+              "start_time timestamp_ntz, end_time timestamp_ntz, result string")
+
+
+def job_id_of(rule_key: tuple[str, int], run_date: dt.date, attempt: int) -> str:
+    return f"{run_date:%Y%m%d}{rule_key[0]}{rule_key[1]}{attempt:03d}"
 
 
 def run_dates(job_log: DataFrame) -> DataFrame:
@@ -237,7 +246,7 @@ def execute_campaign(spark: SparkSession, sources: Sources, rules: DataFrame, pr
     log_rows = []
     for rule in todo:
         attempt = int(tries.get(rule.key) or 0) + 1
-        job_id = f"{d:%Y%m%d}{rule.rule_id}{rule.special_flag}{attempt:03d}"
+        job_id = job_id_of(rule.key, d, attempt)
         start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         result = SUCCESS
         try:
@@ -257,9 +266,7 @@ def execute_campaign(spark: SparkSession, sources: Sources, rules: DataFrame, pr
         end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         log_rows.append((job_id, batch_id, rule.rule_id, rule.special_flag, attempt, f"{d:%Y%m%d}", start, end,
                          result))
-    jobs = spark.createDataFrame(log_rows, "job_id string, batch_id string, rule_id string, special_flag int, "
-                                           "repetition int, data_date string, start_time timestamp_ntz, "
-                                           "end_time timestamp_ntz, result string")
+    jobs = spark.createDataFrame(log_rows, JOB_SCHEMA)
     ok_jobs = [r[0] for r in log_rows if r[-1] == SUCCESS]
     if ok_jobs:
         staged_all = spark.read.parquet(*[f"{staging_path}/job_id={j}" for j in ok_jobs])
@@ -286,67 +293,120 @@ def uncalculated(dates: DataFrame, rules: DataFrame, job_log: DataFrame, weekly_
     return owed.select(RUN_KEY).distinct()
 
 
-def backfill_awards(sources: Sources, rules: DataFrame, props: DataFrame, job_log: DataFrame,
-                    dates: DataFrame, weekly_on: int = TUESDAY, mode: str = "float") -> DataFrame:
-    """Awards of every due cycle for every prepared, uncalculated run date, with
-    the quarterly period taken as the quarter before the run date's.
+@dataclass
+class BackfillPart:
+    """Rules evaluated together, and the run dates they are owed for."""
+    rules: list[rule_ops.Rule]
+    dates: list[dt.date]
+    awards: Callable[[], DataFrame]  # run_date, rule_id, special_flag, cust_no, points
+
+
+def _rule_points(awards: DataFrame, rule: rule_ops.Rule) -> DataFrame:
+    """A rule's awards summed per run date and customer."""
+    return (awards.groupBy(RUN_KEY, "cust_no").agg(F.sum("points").alias("points")).where(F.col("points") != 0)
+            .select(RUN_KEY, F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.special_flag).alias("special_flag"),
+                    "cust_no", "points"))
+
+
+def backfill_parts(sources: Sources, rules: DataFrame, props: DataFrame, job_log: DataFrame, dates: DataFrame,
+                   weekly_on: int = TUESDAY, mode: str = "float") -> list[BackfillPart]:
+    """The work that the given run dates owe.
 
     The owed (run date, cycle) pairs are few (at most six per calendar day) and
-    are collected to plan the work. Each rule is then evaluated for ALL its owed
-    run dates in one plan: facts are paired with run dates by an equi-join on
-    the day against a broadcast (run date, day) table whose size is known from
-    those pairs (see :func:`rules.for_run_dates`), then grouped by (run date,
-    customer). One row per (run_date, rule_id, special_flag, cust_no).
+    are collected to plan it. Facts are paired with run dates by an equi-join on the
+    day against a small (run date, day) table (see :func:`rules.for_run_dates`), so a part
+    is one plan whatever the number of dates. Rules of one cycle that score aggregates of
+    the same table share a part. Only a rule whose gate comes before any period limit needs
+    all rows for each date, and so one pass per date.
     """
     spark = rules.sparkSession
-    owed = {}
+    owed: dict[str, list[dt.date]] = {}
     for r in due_cycle_rows(uncalculated(dates, rules, job_log, weekly_on), weekly_on).collect():
         owed.setdefault(r["cycle"], []).append(r[RUN_KEY])
-    parts = []
-    # Rules of one cycle reading the same table share their run dates and
-    # periods: one pairing of facts with run dates and one aggregate serve all
-    # of them. Rules that need every row (a gate before any period limit) or
-    # score rows go one by one.
     groups: dict[tuple, list[rule_ops.Rule]] = {}
-    singles: list[rule_ops.Rule] = []
     for rule in rule_ops.load_rules(rules, props) if owed else []:
-        if not owed.get(rule.rule_cycle):
-            continue
-        dated = next((c.date_column for c in rule.ordered() if c.date_column), None)
-        if rule.per_row or dated is None or not rule_ops.first_filter_precedes_gates(rule):
-            singles.append(rule)
-        else:
-            groups.setdefault((rule.rule_cycle, rule.source or sources.default, rule.customer_column, dated),
-                              []).append(rule)
-    for (cycle, source, _, _), members in groups.items():
-        run_days = sorted(owed[cycle])
-        owed_df = spark.createDataFrame([(d,) for d in run_days], f"{RUN_KEY} date")
-        paired = rule_ops.for_run_dates(sources.tables[source], members[0], owed_df, RUN_KEY, quarter="previous",
-                                        max_days=len(run_days) * 366)
-        aw = rule_ops.award_many(paired, members, None, sources.blacklist_keys, mode=mode, quarter="previous",
-                                 run_key=RUN_KEY)
-        parts.append(aw.select(RUN_KEY, "rule_id", "special_flag", "cust_no", "points"))
-    for rule in singles:
-        run_days = sorted(owed[rule.rule_cycle])
-        facts = sources.facts(rule)
-        owed_df = spark.createDataFrame([(d,) for d in run_days], f"{RUN_KEY} date")
-        paired = rule_ops.for_run_dates(facts, rule, owed_df, RUN_KEY, quarter="previous",
-                                        max_days=len(run_days) * 366)
-        if paired is not None:
-            aw = rule_ops.award(paired, rule, None, sources.blacklist_keys, mode=mode, quarter="previous",
-                                run_key=RUN_KEY)
-        else:
-            aw = reduce(lambda a, b: a.unionByName(b), [
-                rule_ops.award(facts, rule, d, sources.blacklist_keys, mode=mode, quarter="previous")
-                .withColumn(RUN_KEY, F.lit(d)) for d in run_days])
-        parts.append(aw.groupBy(RUN_KEY, "cust_no").agg(F.sum("points").alias("points"))
-                     .where(F.col("points") != 0)
-                     .select(RUN_KEY, F.lit(rule.rule_id).alias("rule_id"),
-                             F.lit(rule.special_flag).alias("special_flag"), "cust_no", "points"))
-    if not parts:
-        return spark.createDataFrame([], "run_date date, rule_id string, special_flag int, cust_no string, "
-                                         "points bigint")
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        if owed.get(rule.rule_cycle):
+            dated = next((c.date_column for c in rule.ordered() if c.date_column), None)
+            shared = not rule.per_row and rule_ops.first_filter_precedes_gates(rule)
+            groups.setdefault((rule.rule_cycle, rule.source or sources.default, rule.customer_column, dated)
+                              if shared else rule.key, []).append(rule)
+
+    def awards(members: list[rule_ops.Rule], run_days: list[dt.date]) -> DataFrame:
+        first, facts = members[0], sources.facts(members[0])
+        how = {"mode": mode, "quarter": "previous"}
+        paired = rule_ops.for_run_dates(facts, first, spark.createDataFrame([(d,) for d in run_days], f"{RUN_KEY} date"),
+                                        RUN_KEY, quarter="previous", max_days=len(run_days) * 366)
+        if paired is None:
+            return _rule_points(reduce(DataFrame.unionByName, [
+                rule_ops.award(facts, first, d, sources.blacklist_keys, **how).withColumn(RUN_KEY, F.lit(d))
+                for d in run_days]), first)
+        if first.per_row:
+            return _rule_points(rule_ops.award(paired, first, None, sources.blacklist_keys, run_key=RUN_KEY, **how), first)
+        return rule_ops.award_many(paired, members, None, sources.blacklist_keys, run_key=RUN_KEY, **how) \
+            .select(RUN_KEY, "rule_id", "special_flag", "cust_no", "points")
+
+    return [BackfillPart(m, days, partial(awards, m, days)) for m in groups.values()
+            for days in [sorted(owed[m[0].rule_cycle])]]
+
+
+BACKFILL_SCHEMA = "run_date date, rule_id string, special_flag int, cust_no string, points bigint"
+
+
+def backfill_awards(sources: Sources, rules: DataFrame, props: DataFrame, job_log: DataFrame,
+                    dates: DataFrame, weekly_on: int = TUESDAY, mode: str = "float") -> DataFrame:
+    """Awards of every due cycle for every given run date that still owes them, with
+    the quarterly period taken as the quarter before the run date's. One row per
+    (run_date, rule_id, special_flag, cust_no); :func:`execute_backfill` keeps the books too."""
+    parts = backfill_parts(sources, rules, props, job_log, dates, weekly_on, mode)
+    return reduce(DataFrame.unionByName, [p.awards() for p in parts],
+                  rules.sparkSession.createDataFrame([], BACKFILL_SCHEMA))
+
+
+@dataclass
+class Backfill:
+    awards: DataFrame     # as backfill_awards gives them, read back from the staging area
+    job_rows: DataFrame   # one job-log row per rule and run date
+    readiness: DataFrame  # the whole readiness table, computed dates marked
+
+
+def execute_backfill(sources: Sources, rules: DataFrame, props: DataFrame, job_log: DataFrame, readiness: DataFrame,
+                     staging_path: str, batch_id: str, weekly_on: int = TUESDAY, mode: str = "float") -> Backfill:
+    """Compute all dates that are ready but not calculated, log a job for each rule and run
+    date, and mark each date done, or failed when one of its rules failed.
+
+    ``staging_path`` must be new to the batch. A failed part leaves no awards, and the
+    others go on."""
+    spark = rules.sparkSession
+    now = lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    tries = {(r["rule_id"], r["special_flag"], r["data_date"]): r["m"] for r in
+             job_log.groupBy("rule_id", "special_flag", "data_date").agg(F.max("repetition").alias("m")).collect()}
+    dates = ready_run_dates(readiness)
+    written, log_rows, failed = [], [], set()
+    for k, part in enumerate(backfill_parts(sources, rules, props, job_log, dates, weekly_on, mode)):
+        start, result = now(), SUCCESS
+        try:
+            part.awards().write.parquet(f"{staging_path}/part={k}")
+            written.append(f"{staging_path}/part={k}")
+        except Exception:  # the real result goes to the log; the other rules go on
+            log.exception("backfill of rules %s failed", [r.key for r in part.rules])
+            result = FAILED
+            failed.update(part.dates)
+        for rule, day in product(part.rules, part.dates):
+            attempt = int(tries.get((*rule.key, f"{day:%Y%m%d}")) or 0) + 1
+            log_rows.append((job_id_of(rule.key, day, attempt), batch_id, *rule.key, attempt, f"{day:%Y%m%d}", start, now(),
+                             result))
+    awards = spark.read.schema(BACKFILL_SCHEMA).parquet(*written) if written else spark.createDataFrame([], BACKFILL_SCHEMA)
+    marks = mark_dates(dates, spark.createDataFrame([(d,) for d in failed], f"{RUN_KEY} date")) \
+        .select(F.date_format(F.date_sub(RUN_KEY, 1), "yyyyMMdd").alias("data_date"), F.col("calculated").alias("_mark"))
+    marked = readiness.join(F.broadcast(marks), "data_date", "left") \
+        .withColumn("calculated", F.coalesce("_mark", "calculated")).select(*readiness.columns)
+    return Backfill(awards, spark.createDataFrame(log_rows, JOB_SCHEMA), marked)
+
+
+def ready_run_dates(readiness: DataFrame) -> DataFrame:
+    """Run dates (the day after the data date) whose data is prepared but not calculated; failed dates stay out."""
+    return readiness.where((F.col("prepared") == PREPARED) & (F.col("calculated") == NOT_CALCULATED)) \
+        .select(F.date_add(F.to_date("data_date", "yyyyMMdd"), 1).alias(RUN_KEY)).distinct()
 
 
 def mark_dates(dates: DataFrame, failed: DataFrame | None = None) -> DataFrame:
@@ -359,6 +419,47 @@ def mark_dates(dates: DataFrame, failed: DataFrame | None = None) -> DataFrame:
     return out
 
 
+# --------------------------------------------------------------------------- recalculation
+
+def recalculate_awards(facts: DataFrame, rule: rule_ops.Rule, run_date, black_list: DataFrame, ledger: DataFrame,
+                       job_log: DataFrame, mode: str = "float") -> DataFrame:
+    """Customers whose points under a rule differ from what the ledger holds for that run date.
+
+    Transactions may have been loaded late or more than once: rows that are equal but for
+    ``load_ts`` and ``shard`` count once. Blacklisted customers are left alone."""
+    d = parse_date(run_date) if isinstance(run_date, str) else run_date
+    loads = [c for c in ("load_ts", "shard") if c in facts.columns]
+    once = facts.groupBy(*[c for c in facts.columns if c not in loads]).agg(*[F.min(c).alias(c) for c in loads])
+    due = rule_ops.award(once, rule, d, black_list, mode=mode).groupBy("cust_no").agg(F.sum("points").alias("_due"))
+    jobs = job_log.where((F.col("rule_id") == rule.rule_id) & (F.col("special_flag") == rule.special_flag)
+                         & (F.col("data_date") == f"{d:%Y%m%d}") & (F.col("result") == SUCCESS)) \
+        .select(F.col("job_id").alias("bak2")).distinct()
+    posted = (ledger.join(F.broadcast(jobs), "bak2", "left_semi").groupBy(ledger_ops.tcust().alias("cust_no"))
+              .agg(F.sum("points_val").alias("_posted"))
+              .join(rule_ops.blacklisted(black_list), "cust_no", "left_anti"))
+    both = due.join(posted, "cust_no", "full").select(
+        "cust_no", F.coalesce("_due", F.lit(0)).alias("points_due"), F.coalesce("_posted", F.lit(0)).alias("points_posted"))
+    return both.withColumn("correction", F.col("points_due") - F.col("points_posted")).where(F.col("correction") != 0)
+
+
+def correction_entries(corrections: DataFrame, rule: rule_ops.Rule, run_date, job_log: DataFrame,
+                       batch_id: str) -> tuple[DataFrame, DataFrame]:
+    """Staged entries for :func:`ledger.post_awards` that settle the corrections, and the row
+    that logs them as one more successful job of the same rule and run date."""
+    d = parse_date(run_date) if isinstance(run_date, str) else run_date
+    last = job_log.where((F.col("rule_id") == rule.rule_id) & (F.col("special_flag") == rule.special_flag)
+                         & (F.col("data_date") == f"{d:%Y%m%d}")).agg(F.max("repetition")).first()[0]
+    attempt = int(last or 0) + 1
+    job_id, now = job_id_of(rule.key, d, attempt), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = corrections.select(
+        entry_id(F.lit(job_id), F.col("cust_no")).alias("sys_serial_no"), F.lit(f"{d:%Y%m%d}").alias("occur_date"),
+        F.lit("000000").alias("occur_time"), entry_type(F.col("correction")).alias("points_type"), "cust_no",
+        F.col("correction").alias("points_val"), F.lit("0").alias("status"),
+        F.lit(f"{d:%Y%m%d}000000").alias("timestamp"), F.lit(rule.rule_name).alias("remark"), F.lit(job_id).alias("bak2"))
+    return entries, corrections.sparkSession.createDataFrame(
+        [(job_id, batch_id, *rule.key, attempt, f"{d:%Y%m%d}", now, now, SUCCESS)], JOB_SCHEMA)
+
+
 # --------------------------------------------------------------------------- table-level jobs
 
 def sources_from_tables(spark: SparkSession, tables_dir: str, names=("deposit_flow",)) -> Sources:
@@ -405,11 +506,14 @@ def run_rules_job(spark: SparkSession, tables_dir: str, run_date: str = "2018-01
                      run_date, cycle=cycle, keys=list(keys) if cycle is None else None, years=years, mode=mode)
 
 
-def backfill_awards_job(spark: SparkSession, tables_dir: str, start: str = "2016-01-02",
-                        end: str = "2018-01-01") -> DataFrame:
-    return backfill_awards(sources_from_tables(spark, tables_dir), read_table(spark, tables_dir, "point_rule"),
-                           read_table(spark, tables_dir, "point_prop"), read_table(spark, tables_dir, "job_log"),
-                           ready_dates(start, end, spark))
+def recalculate_awards_job(spark: SparkSession, tables_dir: str, rule_id: str = "PR5001", special_flag: int = 0,
+                           run_date: str = "2018-01-01", mode: str = "float") -> DataFrame:
+    """Corrections of the half-yearly rule for one run date."""
+    rule = rule_ops.load_rule(read_table(spark, tables_dir, "point_rule"), read_table(spark, tables_dir, "point_prop"),
+                              rule_id, special_flag)
+    return recalculate_awards(read_table(spark, tables_dir, rule.source or "deposit_flow"), rule, run_date,
+                              read_table(spark, tables_dir, "black_list"), read_table(spark, tables_dir, "point_detail"),
+                              read_table(spark, tables_dir, "job_log"), mode)
 
 
 # --------------------------------------------------------------------------- SQL statements the tests compare with

@@ -134,6 +134,34 @@ def h_indices(matches: DataFrame) -> DataFrame:
         F.min(F.when(cross <= F.col("_to"), cross)).cast("int").alias("h_crossing"))
 
 
+def institutions(c1: Column) -> Column:
+    """Distinct institutions of an address text: bracketed author blocks removed, then of each
+    ';'-separated address what stands before its first comma."""
+    parts = F.split(F.regexp_replace(c1, r"\[[^\]]*\]", ""), ";")
+    return F.array_distinct(F.filter(F.transform(parts, lambda p: F.trim(F.substring_index(p, ",", 1))),
+                                     lambda name: name != ""))
+
+
+def institution_impact(clean: DataFrame) -> DataFrame:
+    """Papers, citations and h-index of every institution, and its citations relative to the
+    average paper of the same year (papers of years without citations are left out there).
+
+    Records with the same ``ut`` count once. As in :func:`h_indices`, papers are first
+    counted per citation count, so a large institution never lands whole in one task."""
+    once = clean.select("ut", "c1", "citations", "year").dropDuplicates(["ut"])
+    yearly = once.groupBy("year").agg(F.avg("citations").alias("_mean")).where(F.col("_mean") != 0)
+    listed = (once.join(yearly, "year", "left")
+              .select(F.explode(institutions(F.col("c1"))).alias("institution"), F.col("citations").cast("bigint"),
+                      (F.col("citations") / F.col("_mean")).alias("_relative")))
+    counted = listed.groupBy("institution", "citations").agg(
+        F.count(F.lit(1)).alias("_papers"), F.sum("_relative").alias("_sum"), F.count("_relative").alias("_n"))
+    most_cited = Window.partitionBy("institution").orderBy(F.col("citations").desc())
+    return (counted.withColumn("_rank", F.sum("_papers").over(most_cited)).groupBy("institution").agg(
+        F.sum("_papers").alias("papers"), F.sum(F.col("citations") * F.col("_papers")).alias("citations"),
+        F.greatest(F.max(F.least("citations", "_rank")), F.lit(0)).cast("int").alias("h_index"),
+        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("relative_impact")))
+
+
 def author_impact(clean: DataFrame, match: str = "substring", k: int = GRAM) -> DataFrame:
     """h-index, crossing rank and latest year of every first author."""
     authors = clean.select("first_author").distinct()
@@ -218,3 +246,21 @@ SELECT a.first_author, p.citations FROM (SELECT DISTINCT first_author FROM c) a
 JOIN (SELECT citations, list_distinct(flatten(list_transform(regexp_extract_all(c1, '\[([^\]]*)\]', 1),
                                                               lambda b: string_split(b, '; ')))) AS names
       FROM c) p ON list_contains(p.names, a.first_author)""")
+
+
+def institution_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return institution_impact(_clean(spark, tables_dir))
+
+
+INSTITUTION_IMPACT_SQL = rf"""
+WITH p AS (SELECT DISTINCT ut, c1, citations, year FROM ({CLEAN_PUBLICATIONS_SQL})),
+y AS (SELECT year, avg(citations) AS m FROM p GROUP BY 1),
+i AS (SELECT DISTINCT ut, citations, year, trim(split_part(part, ',', 1)) AS institution
+      FROM (SELECT *, unnest(string_split(regexp_replace(c1, '\[[^\]]*\]', '', 'g'), ';')) AS part FROM p)),
+r AS (SELECT i.*, CASE WHEN m <> 0 THEN citations / m END AS relative,
+             row_number() OVER (PARTITION BY institution ORDER BY citations DESC) AS n
+      FROM i JOIN y USING (year) WHERE institution <> '')
+SELECT institution, count(*) AS papers, CAST(sum(citations) AS BIGINT) AS citations,
+       CAST(count(*) FILTER (citations >= n) AS INTEGER) AS h_index, avg(relative) AS relative_impact
+FROM r GROUP BY 1
+"""

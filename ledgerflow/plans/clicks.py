@@ -10,7 +10,7 @@ check. Text compares exactly: no trimming or case folding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import as_date_col
@@ -91,6 +91,25 @@ def click_stats(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: Da
     return label(zero_fill(sums, dictionary, drop_idle_cities), dictionary, unique_labels)
 
 
+def silent_codes(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Tracking codes that stopped reporting: for each dictionary code of a city the last day
+    with clicks (NULL if none) and on how many days the city has reported since.
+
+    Days on which the whole city was silent don't count, so a city without weekend
+    reports isn't silent at weekends."""
+    sums = checkpointed(click_totals(click_feed(link_clicks, button_clicks)).where(F.col("daystr").isNotNull()))
+    newest_first = Window.partitionBy("cityname").orderBy(F.col("daystr").desc())
+    days = sums.select("cityname", "daystr").distinct().select(
+        "cityname", F.col("daystr").alias("last_day"), (F.row_number().over(newest_first) - 1).alias("_since"))
+    last = sums.where(F.col("click_count") > 0).groupBy("cityname", "mark_type").agg(F.max("daystr").alias("last_day"))
+    return (dictionary.select("cityname", "mark_type").distinct()
+            .join(last, ["cityname", "mark_type"], "left")
+            .join(days, ["cityname", "last_day"], "left")
+            .join(days.groupBy("cityname").agg(F.count(F.lit(1)).alias("_all")), "cityname", "left")
+            .select("cityname", "mark_type", "last_day",
+                    F.coalesce("_since", "_all", F.lit(0)).cast("bigint").alias("silent_days")))
+
+
 def replace_day(stats_day: DataFrame, table_path: str, day, staging_path: str) -> None:
     """Replace one day of a statistics table partitioned by ``daystr``.
 
@@ -201,3 +220,18 @@ SELECT 'all' AS section, * FROM s
 UNION ALL
 SELECT cityname AS section, * FROM s WHERE cityname IN ('hz', 'sh', 'nj', 'sz')
 """
+
+
+def silent_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return silent_codes(*[read_table(spark, tables_dir, n) for n in ("link_clicks", "button_clicks", "buried_dict")])
+
+
+SILENT_CODES_SQL = f"""
+WITH s AS ({CLICK_STATS_SQL}),
+last AS (SELECT cityname, mark_type, max(daystr) AS last_day FROM s WHERE click_count > 0 GROUP BY 1, 2),
+days AS (SELECT DISTINCT cityname, daystr FROM s WHERE daystr IS NOT NULL)
+SELECT d.cityname, d.mark_type, l.last_day,
+       (SELECT count(*) FROM days WHERE days.cityname = d.cityname
+        AND (l.last_day IS NULL OR days.daystr > l.last_day)) AS silent_days
+FROM (SELECT DISTINCT cityname, mark_type FROM buried_dict) d LEFT JOIN last l USING (cityname, mark_type)
+"""

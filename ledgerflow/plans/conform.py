@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.session import checkpointed
+from ledgerflow.sources.tables import read_table
 
 STRING_TYPES = ("varchar", "char", "string", "text", "nvarchar")
 
@@ -28,6 +30,7 @@ class ColumnSpec:
     pk: bool = False
     default: str | None = None
     comment: str | None = None
+    ai: bool = False
 
     @property
     def is_string(self) -> bool:
@@ -86,3 +89,70 @@ def conform(df: DataFrame, spec: list[ColumnSpec], key: str) -> Conformance:
         *[(F.col(s.name).cast(s.spark_type).alias(s.name, metadata={"comment": s.comment or ""})
            if s.name in meta else F.col(s.name)) for s in spec])
     return Conformance(ok, violations)
+
+
+# --------------------------------------------------------------------------- loading raw text
+
+INTEGERS = {"int": "int", "integer": "int", "bigint": "bigint"}
+
+
+@dataclass
+class Load:
+    rows: DataFrame      # accepted rows, typed, with their ids
+    rejected: DataFrame  # the raw rows that break the spec, with ``breaches`` (column_name, reason)
+
+
+def load_by_spec(raw: DataFrame, spec: list[ColumnSpec], table: DataFrame | None = None) -> Load:
+    """Type raw text by a column spec: NULLs take their default, auto-increment columns get
+    ids above the largest one in ``table``, and rows that break the spec are set aside.
+
+    A breach is 'null' (in a not-null column), 'too_long' (trailing blanks count) or 'bad_type'
+    (no whole number in range; blanks around it are allowed). The rows are checkpointed, so
+    that their places, and with them the ids, stay put; ids run on without gaps and no step
+    sorts or holds all rows in one task."""
+    given = [s for s in spec if not s.ai]
+    breaches, values = [], []
+    for s in given:
+        text = F.coalesce(F.col(s.name), F.lit(s.default)) if s.default is not None else F.col(s.name)
+        value, wrong = text, F.lit(False)
+        if not s.is_string:
+            kind = INTEGERS[s.spark_type]
+            digits = F.regexp_extract(text, r"^\s*([0-9]+)\s*$", 1)
+            value = F.when(digits != "", digits.try_cast(kind))
+            wrong = text.isNotNull() & value.isNull()
+        reason = F.when(text.isNull() & F.lit(s.nn), "null").when(wrong, "bad_type")
+        if s.is_string and s.length is not None:
+            reason = reason.when(F.length(text) > s.length, "too_long")
+        breaches.append(F.struct(F.lit(s.name).alias("column_name"), reason.alias("reason")))
+        values.append(value.alias(s.name))
+    judged = raw.withColumn("breaches", F.filter(F.array(*breaches), lambda b: b["reason"].isNotNull()))
+    accepted = judged.where(F.size("breaches") == 0).select(*values)
+    counters = [s.name for s in spec if s.ai]
+    if counters:
+        accepted = with_ids(accepted, counters, table)
+    return Load(accepted.select(*[s.name for s in spec]), judged.where(F.size("breaches") > 0))
+
+
+def with_ids(rows: DataFrame, names: list[str], table: DataFrame | None = None) -> DataFrame:
+    """Number rows from 1, or from above the largest id in ``table``, without gaps."""
+    in_part = (1 << 33) - 1  # a monotonic id holds the partition above these bits, the row's place in it below
+    placed = checkpointed(rows.withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per partition, so one task orders them.
+    offsets = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"))
+    out = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    for name in names:
+        top = 0 if table is None else table.agg(F.max(name)).first()[0] or 0
+        out = out.withColumn(name, F.col("_offset") + F.col("_place").bitwiseAND(in_part) + F.lit(top + 1).cast("bigint"))
+    return out.drop("_part", "_place", "_offset")
+
+
+PAPERS_SPEC = [
+    ColumnSpec("id", "bigint", pk=True, ai=True), ColumnSpec("ut", "varchar", 19, nn=True), ColumnSpec("ti", "varchar", 200),
+    ColumnSpec("so", "varchar", 60, nn=True), ColumnSpec("tc", "int", default="0"), ColumnSpec("py", "int", nn=True)]
+
+
+def spec_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The publication records as a typed table with ids."""
+    return load_by_spec(read_table(spark, tables_dir, "papers", ["ut", "ti", "so", "tc", "py"]), PAPERS_SPEC).rows

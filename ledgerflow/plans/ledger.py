@@ -462,10 +462,11 @@ def bound_query_scan(ledger: DataFrame, job_id: str, from_date: str) -> DataFram
 
 def bound_query_scan_job(spark: SparkSession, tables_dir: str, job_id: str | None = None,
                          from_date: str | None = None) -> DataFrame:
-    """By default the job id and run date of the job log's first row."""
+    """By default the job and the date of the ledger's first entry (smallest id)."""
     if job_id is None:
-        first = read_table(spark, tables_dir, "job_log").orderBy("job_id").first()
-        job_id, from_date = (first["job_id"], from_date or first["data_date"]) if first else ("", "")
+        first = read_table(spark, tables_dir, "point_detail", ["sys_serial_no", "bak2", "occur_date"]) \
+            .orderBy("sys_serial_no").first()
+        job_id, from_date = (first["bak2"], from_date or first["occur_date"]) if first else ("", "")
     return bound_query_scan(read_table(spark, tables_dir, "point_detail"), job_id, from_date)
 
 
@@ -558,9 +559,9 @@ FROM cust_info
 LIMIT_ROWS_SQL = "SELECT sys_serial_no, cust_no, points_val FROM point_detail ORDER BY sys_serial_no NULLS FIRST LIMIT 100"
 
 BOUND_QUERY_SCAN_SQL = """
-WITH j AS (SELECT job_id, data_date FROM job_log ORDER BY job_id NULLS FIRST LIMIT 1)
+WITH j AS (SELECT bak2, occur_date FROM point_detail ORDER BY sys_serial_no LIMIT 1)
 SELECT p.sys_serial_no, p.cust_no, p.points_val FROM point_detail p, j
-WHERE p.bak2 = j.job_id AND p.occur_date >= j.data_date
+WHERE p.bak2 = j.bak2 AND p.occur_date >= j.occur_date
 """
 
 

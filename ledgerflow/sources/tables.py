@@ -31,6 +31,7 @@ SCHEMAS: dict[str, str] = {
     "bak1 string, bak2 string",
     "job_log": "job_id string, batch_id string, rule_id string, special_flag int, repetition int, "
     "data_date string, start_time timestamp_ntz, end_time timestamp_ntz, result string",
+    "readiness": "data_date string, prepared string, calculated string",
     # click statistics
     "link_clicks": "daystr date, cityname string, mark_type string, click_count bigint",
     "button_clicks": "day date, cityname string, classname string, click_count bigint",
