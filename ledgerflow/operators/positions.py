@@ -18,13 +18,9 @@ def with_position(df: DataFrame, order_col: str, name: str = "position", partiti
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = checkpointed(df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()))
-    counts = sorted((r["_pid"], r["count"]) for r in ranged.groupBy("_pid").count().collect())
-    offsets, total = {}, 0
-    for pid, c in counts:
-        offsets[pid] = total
-        total += c
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per partition, so one task orders them.
+    offsets = sizes.select("_pid", (F.sum("_rows").over(Window.orderBy("_pid")) - F.col("_rows")).alias("_offset"))
     w = Window.partitionBy("_pid").orderBy(order_col)
-    return ranged.withColumn(name, (F.element_at(offset_map, F.col("_pid")) + F.row_number().over(w))
-                             .cast("bigint")).drop("_pid")
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + F.row_number().over(w)).cast("bigint")).drop("_pid", "_offset"))

@@ -7,7 +7,6 @@ ledger before the balances.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,9 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import as_date_col
 from ledgerflow.functions.scoring import DEDUCTION, entry_id
-from ledgerflow.plans.ledger import (BALANCE_COLUMNS, SUCCESS, discard_failed_entries, merge_balances, new_entries,
-                                     tcust)
-from ledgerflow.sources.snapshots import read_snapshot
+from ledgerflow.plans.ledger import (BALANCE_COLUMNS, append_once, complete_entries, discard_failed_entries, finished_job,
+                                     merge_balances, tcust)
 from ledgerflow.sources.tables import read_table
 
 NEVER = "99999999"
@@ -65,22 +63,9 @@ def has_passed(validity: Column, as_of) -> Column:
 
 def withdrawal_entries(taken: DataFrame, as_of, job_id: str, remark: str, *key: str) -> DataFrame:
     """Ledger entries for ``taken`` (cust_no, validity, points_val); ids follow from the job and ``key``."""
-    day = F.date_format(as_date_col(as_of), "yyyyMMdd")
-    return taken.select(
-        entry_id(F.lit(job_id), *[F.col(k) for k in key]).alias("sys_serial_no"), day.alias("occur_date"),
-        F.lit("000000").alias("occur_time"), F.lit(DEDUCTION).alias("points_type"), "cust_no", "points_val",
-        F.lit("0").alias("status"), F.concat(day, F.lit("000000")).alias("timestamp"), F.lit(remark).alias("remark"),
-        F.lit(job_id).alias("bak2"), "validity")
-
-
-def finished_job(spark: SparkSession, job_id: str, kind: str, as_of) -> DataFrame:
-    """The job-log row of a successful run that belongs to no rule, so that its entries count as posted."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return spark.range(1).select(
-        F.lit(job_id).alias("job_id"), F.lit(job_id).alias("batch_id"), F.lit(kind).alias("rule_id"),
-        F.lit(0).alias("special_flag"), F.lit(1).alias("repetition"),
-        F.date_format(as_date_col(as_of), "yyyyMMdd").alias("data_date"), F.lit(now).cast("timestamp_ntz").alias("start_time"),
-        F.lit(now).cast("timestamp_ntz").alias("end_time"), F.lit(SUCCESS).alias("result"))
+    keyed = taken.select("cust_no", "validity", "points_val", F.lit(DEDUCTION).alias("points_type"),
+                         entry_id(F.lit(job_id), *[F.col(k) for k in key]).alias("sys_serial_no"))
+    return complete_entries(keyed, as_of, job_id, remark)
 
 
 def expire_buckets(balances: DataFrame, as_of, job_id: str) -> Withdrawal:
@@ -142,10 +127,8 @@ def commit_withdrawal(found: Withdrawal, ledger_path: str, job_log_path: str, ba
     """Append the entries and the job, each id once, then write the balances to a new location.
 
     After a stop, the same run on the old balances completes what is missing."""
-    for rows, path, key in ((found.entries, ledger_path, "sys_serial_no"), (found.jobs, job_log_path, "job_id")):
-        known = read_snapshot(rows.sparkSession, path)
-        fresh = rows if known is None else new_entries(known, rows, key)
-        fresh.write.mode("append").parquet(path)
+    append_once(found.entries, ledger_path)
+    append_once(found.jobs, job_log_path, "job_id")
     found.balances.write.mode("errorifexists").parquet(balances_path)
 
 

@@ -232,12 +232,13 @@ def execute_campaign(spark: SparkSession, sources: Sources, rules: DataFrame, pr
                      job_log: DataFrame, balances: DataFrame, cust_info: DataFrame, ledger: DataFrame,
                      run_date, staging_path: str, batch_id: str, cycle: str | None = None,
                      keys: list[tuple[str, int]] | None = None, as_of=None, years: int = 1,
-                     mode: str = "float") -> CampaignResult:
+                     mode: str = "float", applied: DataFrame | None = None) -> CampaignResult:
     """Run rules with bookkeeping: each unfinished rule is staged on its own
     (its real result is logged; a failed rule's staged entries are discarded),
     then the batch is posted once. Staging rows carry rule key, run date and job id,
     so a rerun after a stop awards only rules without a success and never posts
-    an entry twice (entry ids are deterministic)."""
+    an entry twice (entry ids are deterministic). ``applied`` are the jobs that
+    ``balances`` hold already, see :func:`ledger.applied_jobs`."""
     d = parse_date(run_date) if isinstance(run_date, str) else run_date
     todo = unfinished(select_rules(rules, props, cycle, keys), job_log, d)
     tries = {(r["rule_id"], r["special_flag"]): r["m"] for r in
@@ -257,8 +258,8 @@ def execute_campaign(spark: SparkSession, sources: Sources, rules: DataFrame, pr
                          F.col("item"), F.col("_nth")).alias("sys_serial_no"),
                 F.lit(f"{d:%Y%m%d}").alias("occur_date"), F.lit("000000").alias("occur_time"),
                 entry_type(F.col("points_val")).alias("points_type"), "cust_no", "points_val",
-                F.lit("0").alias("status"), F.lit(rule.rule_name).alias("remark"), F.lit(job_id).alias("bak2"),
-                F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.special_flag).alias("special_flag"))
+                F.lit("0").alias("status"), F.lit(f"{d:%Y%m%d}000000").alias("timestamp"),
+                F.lit(rule.rule_name).alias("remark"), F.lit(job_id).alias("bak2"), F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.special_flag).alias("special_flag"))
             staged.write.mode("overwrite").parquet(f"{staging_path}/job_id={job_id}")
         except Exception:  # the rule's real result goes to the log; the batch goes on
             log.exception("rule %s %s failed for %s", rule.rule_id, rule.special_flag, d)
@@ -274,7 +275,8 @@ def execute_campaign(spark: SparkSession, sources: Sources, rules: DataFrame, pr
         staged_all = spark.createDataFrame([], "sys_serial_no string, cust_no string, points_val bigint, "
                                                "bak2 string")
     posting = ledger_ops.post_awards(staged_all, balances, cust_info, sources.black_list,
-                                     as_of if as_of is not None else d, years, ledger=ledger, tag=batch_id)
+                                     as_of if as_of is not None else d, years, ledger=ledger,
+                                     tag=ok_jobs[0] if ok_jobs else batch_id, applied=applied)
     return CampaignResult(jobs, posting)
 
 

@@ -91,6 +91,11 @@ def click_stats(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: Da
     return label(zero_fill(sums, dictionary, drop_idle_cities), dictionary, unique_labels)
 
 
+def write_city_report(report: DataFrame, table_path: str) -> None:
+    """Add the report's days to the report table; a day that is reported again replaces its earlier report."""
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("daystr").parquet(table_path))
+
+
 def silent_codes(link_clicks: DataFrame, button_clicks: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Tracking codes that stopped reporting: for each dictionary code of a city the last day
     with clicks (NULL if none) and on how many days the city has reported since.

@@ -21,16 +21,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.periods import expiry_bucket
+from ledgerflow.functions.periods import as_date_col, expiry_bucket
 from ledgerflow.functions.scoring import AWARD, DEDUCTION, entry_id, entry_type
 from ledgerflow.functions.text import keep_han, strip_han
 from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.sources.snapshots import read_snapshot
 from ledgerflow.sources.tables import read_table
 
 CLEAR_TYPES = ("1", "2")  # unpaid loan interest, overdue loan
 SUCCESS = "0"
 REVERSED = "2"  # job_log result for a job whose awards were reversed
 BALANCE_COLUMNS = ["cust_no", "validity", "cust_name", "points_val"]
+LEDGER_COLUMNS = ["sys_serial_no", "occur_date", "occur_time", "points_type", "cust_no", "points_val", "status",
+                  "timestamp", "remark", "bak2", "validity"]
 ENTRY_COLUMNS = ["sys_serial_no", "reverses_id", "cust_no", "validity", "points_val", "points_type", "kind"]
 
 
@@ -124,6 +127,30 @@ def append_ledger(ledger: DataFrame, staged: DataFrame, key: str = "sys_serial_n
     return ledger.unionByName(new_entries(ledger, staged, key), allowMissingColumns=True)
 
 
+def append_once(rows: DataFrame, path: str, key: str = "sys_serial_no") -> None:
+    """Append rows to a stored table, leaving out those whose id it holds."""
+    known = read_snapshot(rows.sparkSession, path)
+    (rows if known is None else new_entries(known.select(key), rows, key)).write.mode("append").parquet(path)
+
+
+def complete_entries(entries: DataFrame, as_of, job_id: str | Column, remark: str) -> DataFrame:
+    """Entries of a balance change with all ledger columns; the job id makes them count in the reconciliation."""
+    day = F.date_format(as_date_col(as_of), "yyyyMMdd")
+    return entries.withColumns({
+        "occur_date": day, "occur_time": F.lit("000000"), "status": F.lit("0"), "remark": F.lit(remark),
+        "timestamp": F.concat(day, F.lit("000000")), "bak2": job_id if isinstance(job_id, Column) else F.lit(job_id)}).select(*LEDGER_COLUMNS)
+
+
+def finished_job(spark: SparkSession, job_id: str, kind: str, as_of) -> DataFrame:
+    """The job-log row of a successful run that belongs to no rule, so that its entries count as posted."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return spark.range(1).select(
+        F.lit(job_id).alias("job_id"), F.lit(job_id).alias("batch_id"), F.lit(kind).alias("rule_id"),
+        F.lit(0).alias("special_flag"), F.lit(1).alias("repetition"),
+        F.date_format(as_date_col(as_of), "yyyyMMdd").alias("data_date"), F.lit(now).cast("timestamp_ntz").alias("start_time"),
+        F.lit(now).cast("timestamp_ntz").alias("end_time"), F.lit(SUCCESS).alias("result"))
+
+
 # --------------------------------------------------------------------------- balances
 
 def normalise_balances(balances: DataFrame) -> DataFrame:
@@ -237,34 +264,51 @@ class Posting:
     balances: DataFrame        # full new balance table
     ledger_entries: DataFrame  # staged entries not yet in the ledger, with their bucket
     clearing_entries: DataFrame
+    jobs: DataFrame | None = None  # ids of all jobs whose points the balances hold
 
 
 def post_awards(staged: DataFrame, balances: DataFrame, cust_info: DataFrame, black_list: DataFrame,
                 as_of, years: int, ledger: DataFrame | None = None, tag: str = "post",
-                normalised: bool = False) -> Posting:
+                normalised: bool = False, applied: DataFrame | None = None) -> Posting:
     """Post one run's staged entries: total per customer, name and bucket them,
     merge into the balances, then zero every bucket of customers to clear.
-    ``normalised`` balances (a snapshot written here) take the map-only merge."""
+    ``normalised`` balances (a snapshot written here) take the map-only merge.
+
+    ``applied`` holds the ids of the jobs that the balances contain already
+    (:func:`applied_jobs`): their points are not added again. ``tag`` is the job that the
+    clearing entries belong to; they reconcile once the job log holds it as a success."""
     bucket = expiry_bucket(as_of, years)
     staged_b = staged.withColumn("validity", bucket)
-    totals = staged_b.groupBy(tcust().alias("cust_no"), "validity").agg(F.sum("points_val").alias("points_val"))
+    jobs = staged.select(F.col("bak2").alias("job_id")).distinct() if "bak2" in staged.columns else None
+    due = staged_b
+    if applied is not None:
+        due = staged_b.join(F.broadcast(applied.select(F.col("job_id").alias("bak2"))), "bak2", "left_anti")
+        jobs = applied.select("job_id").union(jobs).distinct()
+    totals = due.groupBy(tcust().alias("cust_no"), "validity").agg(F.sum("points_val").alias("points_val"))
     names = latest_cust_info(cust_info).select("cust_no", "cust_name")
     deltas = totals.join(names, "cust_no", "left")
     merged = merge_small_deltas(balances, deltas) if normalised else merge_balances(balances, deltas)
     cleared, clearing = clear_blacklisted(merged, black_list, tag)
     appended = staged_b if ledger is None else new_entries(ledger, staged_b)
-    return Posting(cleared.select(*BALANCE_COLUMNS), appended, clearing)
+    return Posting(cleared.select(*BALANCE_COLUMNS), appended, complete_entries(clearing, as_of, tag, "cleared"), jobs)
+
+
+def applied_jobs(spark: SparkSession, balances_path: str) -> DataFrame | None:
+    """Ids of the jobs whose points a written balance snapshot holds; None if it has no such record."""
+    return read_snapshot(spark, f"{balances_path}-jobs")
 
 
 def commit_posting(posting: Posting, ledger_path: str, balances_path: str) -> None:
     """Write a posting: ledger entries and clearing entries first (append), then
-    the balance snapshot to ``balances_path``, which must be a new location.
-
-    Clearing entries that an earlier, stopped commit has written are not written
-    again; a posting made with ``ledger`` leaves out such awards itself."""
-    posting.ledger_entries.write.mode("append").parquet(ledger_path)
-    written = posting.clearing_entries.sparkSession.read.parquet(ledger_path).select("sys_serial_no")
-    new_entries(written, posting.clearing_entries).write.mode("append").parquet(ledger_path)
+    the record of the jobs in the new balances, then the balance snapshot to
+    ``balances_path``, which must be a new location.
+
+    Entries that an earlier, stopped commit has written are not written again. A batch
+    posted once more onto its own balances, with their :func:`applied_jobs`, changes nothing."""
+    append_once(posting.ledger_entries, ledger_path)
+    append_once(posting.clearing_entries, ledger_path)
+    if posting.jobs is not None:
+        posting.jobs.write.mode("overwrite").parquet(f"{balances_path}-jobs")
     posting.balances.write.mode("errorifexists").parquet(balances_path)
 
 
@@ -275,6 +319,7 @@ class Reversal:
     entries: DataFrame   # reversal and adjustment entries
     balances: DataFrame  # full new balance table
     jobs: DataFrame      # ids of the jobs to mark reversed
+    tag: str = "reversal"  # job id of the adjustments
 
 
 def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame, black_list: DataFrame,
@@ -308,7 +353,7 @@ def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame,
     clamped, adj = clamp_balances(merged, tag)
     if jobs is None:
         jobs = selected.select(F.col("bak2").alias("job_id")).distinct()
-    return Reversal(rev.unionByName(adj).select(*ENTRY_COLUMNS), clamped.select(*BALANCE_COLUMNS), jobs)
+    return Reversal(rev.unionByName(adj).select(*ENTRY_COLUMNS), clamped.select(*BALANCE_COLUMNS), jobs, tag)
 
 
 def select_job(ledger: DataFrame, job_id: str) -> DataFrame:
@@ -347,13 +392,21 @@ def mark_reversed(job_log: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def commit_reversal(rev: Reversal, ledger_path: str, balances_path: str, job_log: DataFrame | None = None,
-                    job_log_path: str | None = None) -> None:
+                    job_log_path: str | None = None, as_of=None) -> None:
     """Append the entries, then write the new balances (a new location), then
-    the job log with the jobs marked reversed (also a new location)."""
-    rev.entries.write.mode("append").parquet(ledger_path)
+    the job log with the jobs marked reversed (also a new location).
+
+    The awards of a reversed job no longer count, and neither do their reversals. The
+    adjustments do: they belong to a successful job of their own, named by the tag."""
+    day = as_of if as_of is not None else dt.date.today()
+    job = F.when(F.col("kind") == "adjustment", F.lit(rev.tag)).otherwise(F.lit("reversal"))
+    append_once(complete_entries(rev.entries, day, job, "reversed"), ledger_path)
     rev.balances.write.mode("errorifexists").parquet(balances_path)
     if job_log is not None and job_log_path is not None:
-        mark_reversed(job_log, rev.jobs).write.mode("errorifexists").parquet(job_log_path)
+        log = mark_reversed(job_log, rev.jobs)
+        own = finished_job(log.sparkSession, rev.tag, "adjustment", day)
+        log.unionByName(new_entries(log, own, "job_id"), allowMissingColumns=True) \
+            .write.mode("errorifexists").parquet(job_log_path)
 
 
 # --------------------------------------------------------------------------- table-level jobs
