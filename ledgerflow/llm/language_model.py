@@ -1,20 +1,22 @@
 """Scores whole texts with a hierarchical Pitman-Yor language model.
 
-A word is drawn from the restaurant of its context, the last two characters before
-it. Restaurants whose contexts end in the same character share that character's
-restaurant as their parent, and those share the root. Each word's customers are
-seated at tables by Gibbs sampling, and the predictive probabilities of several
-samples are averaged.
+A word is drawn from the restaurant of its context, the word before it. Contexts
+that end in the same two characters share those characters' restaurant as their
+parent, those that end in the same character share the next one, and all share the
+root. Each word's customers are seated at tables by Gibbs sampling, and the
+predictive probabilities of several samples are averaged.
 
 The model is spread over shards by word, so all tables at which a word is served,
-up to the root, are in one task. Only the restaurants' totals are common: one
-number for each of at most 65,536 contexts. Documents stay in blocks; a block asks
-each shard once for every distinct word and context that it holds.
+up to the root, are in one task. The totals of a context's restaurant are summed in
+the shard that the context falls to, and sent to the shards whose words follow it;
+only the totals of the restaurants above, one number for each of at most 65,793,
+are common to all. Documents stay in blocks; a block asks each shard once for every
+distinct word and context that it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,30 +26,49 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.sampling import fold
 from ledgerflow.llm.words import slices, words
-from ledgerflow.session import checkpointed
+from ledgerflow.session import checkpointed, dealt, release_shuffles
 
-CONTEXTS = 1 << 16
+#: Bits of a context's ending by which the restaurants above its own are shared.
+ENDINGS = (16, 8, 0)
 BURN_IN, SAMPLES = 3, 4
 STRENGTH = 1.0
 
 _END = np.uint64(0x1234567)  # stands for a text's end
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint16)
+#: Where the common totals of each level begin; the last two are all contexts' sums and the number of known words.
+_PLACES = np.cumsum([0, *[1 << bits for bits in ENDINGS], 1, 1])
 
-_REQUEST = "block long, shard long, words binary, sizes binary, contexts binary, counts binary"
+_REQUEST = "block long, shard long, words binary, sizes binary, hashes binary, endings binary, counts binary"
+_PART = "shard long, part long, hashes binary, endings binary, customers binary, tables binary, common binary"
+_TOTALS = "shard long, part long, customers binary, tables binary, common binary"
 _ANSWER = "block long, shard long, known binary, scores binary"
 
 
+def _packed(x: np.ndarray) -> bytes:
+    return pa.compress(x.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+
+
+def _owner(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that each 32-bit hash falls to; sorted hashes have sorted shards."""
+    return (hashes * np.uint64(shards)) >> np.uint64(32)
+
+
 class Block(NamedTuple):
     """Distinct words of some documents, the contexts of each, and which of these pairs each token is."""
 
     words: np.ndarray     # sorted hashes
-    pairs: np.ndarray     # word's index << 16 | context, sorted
+    contexts: np.ndarray  # each word as a context: 32 bits of its hash, then its last two characters; last a text's begin
+    pairs: np.ndarray     # word's index << 32 | context's index, sorted
     tokens: np.ndarray    # index of each token's pair
     rows: np.ndarray      # row of each token
 
 
 def read_block(column: pa.ChunkedArray) -> Block:
-    tokens, contexts, rows, before = [], [], [], 0
+    tokens, endings, rows, before = [], [], [], 0
     for chunk in column.chunks:
         for part in slices(chunk):
             found = words(part)
@@ -57,15 +78,19 @@ def read_block(column: pa.ChunkedArray) -> Block:
             token[np.arange(len(row)) + row] = found.hashes
             last = _LOWER[part.data[found.ends - 1]]
             second = np.where(found.ends - found.starts > 1, _LOWER[part.data[np.maximum(found.ends - 2, 0)]], 32)
-            context = np.zeros(len(token), np.int64)
-            context[np.arange(len(row)) + row + 1] = second.astype(np.int64) << 8 | last
+            ending = np.zeros(len(token), np.uint64)
+            ending[np.arange(len(row)) + row] = second.astype(np.uint64) << np.uint64(8) | last
             tokens.append(token)
-            contexts.append(context)
+            endings.append(ending)
             rows.append(np.repeat(np.arange(part.rows), counts + 1) + before + part.first)
         before += len(chunk)
-    distinct, word = np.unique(np.concatenate(tokens), return_inverse=True)
-    pairs, own = np.unique(word << 16 | np.concatenate(contexts), return_inverse=True)
-    return Block(distinct, pairs, own, np.concatenate(rows))
+    rows = np.concatenate(rows)
+    distinct, first, word = np.unique(np.concatenate(tokens), return_index=True, return_inverse=True)
+    contexts = (distinct & np.uint64(0xFFFFFFFF)) << np.uint64(16) | np.concatenate(endings)[first]
+    previous = np.full(len(word), len(distinct))
+    previous[1:] = np.where(rows[1:] == rows[:-1], word[:-1], len(distinct))
+    pairs, own = np.unique(word << 32 | previous, return_inverse=True)
+    return Block(distinct, np.append(contexts, np.uint64(0)), pairs, own, rows)
 
 
 def _requester(shards: int) -> Callable:
@@ -75,43 +100,47 @@ def _requester(shards: int) -> Callable:
         learn = table["learn"].to_numpy()[block.rows]
         counts = np.bincount(block.tokens[learn], minlength=len(block.pairs)).astype(np.uint32)
         # Words are sorted, so each shard owns a stretch of them.
-        shard = ((block.words >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-        cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
-        word = block.pairs >> 16
+        cuts = np.searchsorted(_owner(block.words >> np.uint64(32), shards), np.arange(shards + 1, dtype=np.uint64))
+        word = block.pairs >> 32
         pair_cuts, sizes = np.searchsorted(word, cuts), np.bincount(word, minlength=len(block.words)).astype(np.uint32)
-        contexts = (block.pairs & 0xFFFF).astype(np.uint16)
+        contexts = block.contexts[block.pairs & 0xFFFFFFFF]
+        hashes, endings = (contexts >> np.uint64(16)).astype(np.uint32), (contexts & np.uint64(0xFFFF)).astype(np.uint16)
         used = np.flatnonzero(np.diff(cuts))
 
-        def cut(x: np.ndarray, at: np.ndarray) -> list[bytes]:
-            return [x[at[s]:at[s + 1]].tobytes() for s in used]
+        def cut(x: np.ndarray, at: np.ndarray, form: Callable = _packed) -> list[bytes]:
+            return [form(x[at[s]:at[s + 1]]) for s in used]
 
-        return pa.table({"block": np.full(len(used), table["block"][0].as_py()), "shard": used, "words": cut(block.words, cuts),
-                         "sizes": cut(sizes, cuts), "contexts": cut(contexts, pair_cuts), "counts": cut(counts, pair_cuts)})
+        return pa.table({"block": np.full(len(used), table["block"][0].as_py()), "shard": used, "words": cut(block.words, cuts, np.ndarray.tobytes),
+                         "sizes": cut(sizes, cuts), "hashes": cut(hashes, pair_cuts, np.ndarray.tobytes), "endings": cut(endings, pair_cuts),
+                         "counts": cut(counts, pair_cuts)})
     return request
 
 
 class Shard(NamedTuple):
-    """All that was asked of some shards, merged: pairs of word and context with their training counts."""
+    """All that was asked of a shard, merged: pairs of word and context with their training counts."""
 
+    number: int
     asked: list[tuple]
     words: np.ndarray     # index of each asked word, request after request
     pairs: np.ndarray     # index of each asked pair
+    contexts: np.ndarray  # sorted
     word: np.ndarray      # of each distinct pair
     context: np.ndarray
     counts: np.ndarray
 
 
-def _read_shard(batches: Iterator[pa.RecordBatch]) -> Shard | None:
-    rows = [r for batch in batches for r in batch.to_pylist()]
-    if not rows:
-        return None
-    rows.sort(key=lambda r: (r["shard"], r["block"]))
-    hashes, sizes, contexts, counts = (np.concatenate([np.frombuffer(r[c], kind) for r in rows]) for c, kind in (
-        ("words", np.uint64), ("sizes", np.uint32), ("contexts", np.uint16), ("counts", np.uint32)))
+def _read_shard(table: pa.Table) -> Shard:
+    rows = table.sort_by("block").to_pylist()
+    asked = [(r["block"], len(r["words"]) // 8, len(r["hashes"]) // 4) for r in rows]
+    hashes = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
+    sizes = np.concatenate([_unpacked(r["sizes"], n, np.uint32) for r, (_, n, _) in zip(rows, asked)])
+    contexts = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in rows]).astype(np.uint64) << np.uint64(16)
+    contexts |= np.concatenate([_unpacked(r["endings"], n, np.uint16) for r, (*_, n) in zip(rows, asked)])
+    counts = np.concatenate([_unpacked(r["counts"], n, np.uint32) for r, (*_, n) in zip(rows, asked)])
     _, word = np.unique(hashes, return_inverse=True)
-    pairs, own = np.unique(np.repeat(word, sizes) << 16 | contexts, return_inverse=True)
-    asked = [(r["block"], r["shard"], len(r["words"]) // 8, len(r["contexts"]) // 2) for r in rows]
-    return Shard(asked, word, own, pairs >> 16, pairs & 0xFFFF, np.bincount(own, counts, len(pairs)).astype(np.int64))
+    known, context = np.unique(contexts, return_inverse=True)
+    pairs, own = np.unique(np.repeat(word, sizes) << 32 | context, return_inverse=True)
+    return Shard(rows[0]["shard"], asked, word, own, known, pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(own, counts, len(pairs)).astype(np.int64))
 
 
 class Level(NamedTuple):
@@ -149,81 +178,124 @@ class Level(NamedTuple):
         return np.where(keep, old[0], tables), np.where(keep, old[1], weight)
 
 
-def _levels(totals: np.ndarray) -> tuple[list[Level], float]:
-    """Levels from the leaves to the root, and the number of words known."""
-    (leaf, parent, root), (known, *_) = np.split(totals[:, :-1], [CONTEXTS, CONTEXTS + 256], axis=1), totals[:, -1]
-    out = []
-    for customers, tables, ones, twos in (leaf, parent, root):
+class Floor(NamedTuple):
+    """Where the words of one level are served, and which entry of the next level each is sent on to."""
+
+    room: np.ndarray
+    up: np.ndarray | None
+
+
+def _floors(shard: Shard) -> list[Floor]:
+    """From the contexts' own restaurants to the root, which has every word once."""
+    room, word, ending, floors = shard.context, shard.word, (shard.contexts & np.uint64(0xFFFF)).astype(np.int64)[shard.context], []
+    for bits in ENDINGS:
+        codes, up = np.unique(word << bits | ending & (1 << bits) - 1, return_inverse=True)
+        floors.append(Floor(room, up))
+        word, ending = codes >> bits, codes & (1 << bits) - 1
+        room = ending
+    return [*floors, Floor(room, None)]
+
+
+def _levels(common: np.ndarray, totals: pa.Table) -> list[Level]:
+    """Totals of a shard's contexts and of the restaurants that all shards share, up to the root."""
+    parts = totals.sort_by("part")
+    own = [np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in parts[c]]).astype(float) for c in ("customers", "tables")]
+    shared = [common[:, a:b] for a, b in zip(_PLACES, _PLACES[1:])]
+    levels = []
+    for customers, tables, ones, twos in (shared[-1], *shared[:-1]):
         discount = float(np.clip(ones.sum() / max(ones.sum() + 2 * twos.sum(), 1), 0.05, 0.95))
-        out.append(Level(customers, tables, discount))
-    return out, known
-
-
-def _totals(shard: Shard, tables: np.ndarray, parents: tuple, served: np.ndarray, at_root: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
-    """This shard's part in the totals of every restaurant; the last row has the number of known words."""
-    own = []
-    for room, size, customers, seats in ((shard.context, CONTEXTS, shard.counts, tables), (parents[1] & 255, 256, served, parents[2]),
-                                         (np.zeros(len(at_root), int), 1, at_root, root)):
-        own.append(np.array([np.bincount(room, w, size) for w in (customers, seats, customers == 1, customers == 2)]))
-    sums = np.concatenate([*own, np.array([[np.count_nonzero(at_root)], [0], [0], [0]])], axis=1)
-    used = np.flatnonzero(sums.any(0))
-    return pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(s[used].astype(np.int64)) for s in sums]], ["room", "customers", "tables", "ones", "twos"])
-
-
-def _sampler(totals: np.ndarray | None, sweeps: int, answer: bool) -> Callable:
-    """Gibbs sampling in one shard; without ``totals`` every word has one table in each restaurant."""
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = _read_shard(batches)
-        if shard is None:
-            return
-        rng = np.random.default_rng(shard.asked[0][1])
-        codes, up = np.unique(shard.word << 8 | shard.context & 255, return_inverse=True)  # a word in a parent restaurant
-        top, n = codes >> 8, int(shard.word.max()) + 1
-        seats, parent_seats, root_seats, kept = None, None, None, np.zeros(len(shard.word))
-        tables = np.minimum(shard.counts, 1)
-        served = np.bincount(up, tables, len(codes)).astype(np.int64)
-        parent_tables = np.minimum(served, 1)
-        at_root = np.bincount(top, parent_tables, n).astype(np.int64)
-        root_tables = np.minimum(at_root, 1)
+        levels.append(Level(customers, tables, discount))
+    return [Level(*own, levels[0].discount), *levels[1:]]
+
+
+def _parts(shard: Shard, shards: int, floors: list[Floor], own: list[np.ndarray], tables: list[np.ndarray]) -> pa.Table:
+    """This shard's part in the totals of every restaurant, cut by the shards that sum them."""
+    common = np.zeros((4, _PLACES[-1] + 1), np.int64)
+    rooms = [np.zeros(len(own[0]), int), *[f.room for f in floors[1:]]]
+    for room, a, customers, seats in zip(rooms, (_PLACES[-2], *_PLACES), own, tables):
+        for i, w in enumerate((customers, seats, customers == 1, customers == 2)):
+            sums = np.bincount(room, w)
+            common[i, a:a + len(sums)] = sums
+    common[0, -1] = np.count_nonzero(own[-1])
+    hashes, endings = (shard.contexts >> np.uint64(16)).astype(np.uint32), (shard.contexts & np.uint64(0xFFFF)).astype(np.uint16)
+    cuts = np.searchsorted(_owner(shard.contexts >> np.uint64(16), shards), np.arange(shards + 1, dtype=np.uint64))
+    sums = [np.bincount(floors[0].room, w, len(hashes)).astype(np.uint32) for w in (own[0], tables[0])]
+
+    def cut(x: np.ndarray, form: Callable = _packed) -> list[bytes]:
+        return [form(x[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    return pa.table({"shard": np.full(shards, shard.number), "part": np.arange(shards), "hashes": cut(hashes, np.ndarray.tobytes), "endings": cut(endings),
+                     "customers": cut(sums[0]), "tables": cut(sums[1]), "common": [_packed(x) for x in np.array_split(common, shards, axis=1)]})
+
+
+def _summer(shards: int) -> Callable:
+    """Sums the parts of some restaurants' totals, and answers each shard in the order in which it sent them."""
+    widths = [len(x) for x in np.array_split(np.arange(_PLACES[-1] + 1), shards)]
+
+    def total(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        sizes = [len(r["hashes"]) // 4 for r in rows]
+        contexts = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in rows]).astype(np.uint64) << np.uint64(16)
+        contexts |= np.concatenate([_unpacked(r["endings"], n, np.uint16) for r, n in zip(rows, sizes)])
+        _, own = np.unique(contexts, return_inverse=True)
+        cuts, out = np.cumsum([0, *sizes]), {}
+        for c in ("customers", "tables"):
+            sums = np.bincount(own, np.concatenate([_unpacked(r[c], n, np.uint32) for r, n in zip(rows, sizes)])).astype(np.uint32)[own]
+            out[c] = [sums[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        common = sum(_unpacked(r["common"], 4 * widths[r["part"]], np.int64) for r in rows)
+        return pa.table({"shard": table["shard"], "part": table["part"], **out,
+                         "common": pa.array([common.tobytes(), *[None] * (len(rows) - 1)], pa.binary())})
+    return total
+
+
+def _sampler(shards: int, common: np.ndarray | None, sweeps: int, answer: bool) -> Callable:
+    """Gibbs sampling in one shard; without totals every word has one table in each restaurant."""
+    def sample(requests: pa.Table, totals: pa.Table | None = None) -> pa.Table:
+        shard = _read_shard(requests)
+        floors = _floors(shard)
+        rng = np.random.default_rng(shard.number)
+        own, tables, seats, kept = [shard.counts], [], None, np.zeros(len(shard.word))
+        for floor in floors:
+            tables.append(np.minimum(own[-1], 1))
+            if floor.up is not None:
+                own.append(np.bincount(floor.up, tables[-1]).astype(np.int64))
         if totals is not None:
-            (leaf, parent, root), known = _levels(totals)
-            nowhere, base = np.zeros(n, int), np.full(n, 1 / (known + 1))
+            levels = _levels(common, totals)
+            base = np.full(len(own[-1]), 1 / (common[0, -1] + 1))
+
+            def above() -> list[np.ndarray]:
+                """What each level expects of its words before it looks at its own customers."""
+                expected = [base]
+                for i in range(len(floors) - 1, 0, -1):
+                    expected.append(levels[i].predict(floors[i].room, own[i], tables[i], expected[-1])[floors[i - 1].up])
+                return expected[::-1]
+
             for sweep in range(sweeps):
-                p_root = root.predict(nowhere, at_root, root_tables, base)
-                p_parent = parent.predict(codes & 255, served, parent_tables, p_root[top])
-                seats = leaf.seat(shard.context, shard.counts, p_parent[up], seats, rng)
-                tables = seats[0]
-                served = np.bincount(up, tables, len(codes)).astype(np.int64)
-                # What a parent serves has changed, so its old seating no longer stands.
-                parent_seats = parent.seat(codes & 255, served, p_root[top], None, rng)
-                parent_tables = parent_seats[0]
-                at_root = np.bincount(top, parent_tables, n).astype(np.int64)
-                root_seats = root.seat(nowhere, at_root, base, None, rng)
-                root_tables = root_seats[0]
+                for i, (level, floor, expected) in enumerate(zip(levels, floors, above())):
+                    # What a parent serves changes in every sweep, so its old seating no longer stands.
+                    found = level.seat(floor.room, own[i], expected, None if i else seats, rng)
+                    seats, tables[i] = seats if i else found, found[0]
+                    if floor.up is not None:
+                        own[i + 1] = np.bincount(floor.up, tables[i]).astype(np.int64)
                 if answer and sweep >= BURN_IN:
-                    p_root = root.predict(nowhere, at_root, root_tables, base)
-                    p_parent = parent.predict(codes & 255, served, parent_tables, p_root[top])
-                    kept += leaf.predict(shard.context, shard.counts, tables, p_parent[up]) / (sweeps - BURN_IN)
+                    kept += levels[0].predict(floors[0].room, own[0], tables[0], above()[0]) / (sweeps - BURN_IN)
         if not answer:
-            yield _totals(shard, tables, (None, codes, parent_tables), served, at_root, root_tables)
-            return
-        known_counts = np.bincount(shard.word, shard.counts, n).astype(np.uint32)[shard.words]
+            return _parts(shard, shards, floors, own, tables)
+        known = np.bincount(shard.word, shard.counts).astype(np.uint32)[shard.words]
         scores = np.log10(kept).astype(np.float32)[shard.pairs]
-        at_word = np.cumsum([0, *[a[2] for a in shard.asked]])
-        at_pair = np.cumsum([0, *[a[3] for a in shard.asked]])
-        for i, (block, number, *_) in enumerate(shard.asked):
-            yield pa.RecordBatch.from_pydict({"block": [block], "shard": [number], "known": [known_counts[at_word[i]:at_word[i + 1]].tobytes()],
-                                              "scores": [scores[at_pair[i]:at_pair[i + 1]].tobytes()]})
+        at_word, at_pair = (np.cumsum([0, *[a[i] for a in shard.asked]]) for i in (1, 2))
+        return pa.table({"block": [a[0] for a in shard.asked], "shard": [shard.number] * len(shard.asked),
+                         "known": [known[a:b].tobytes() for a, b in zip(at_word, at_word[1:])],
+                         "scores": [scores[a:b].tobytes() for a, b in zip(at_pair, at_pair[1:])]})
     return sample
 
 
-def _gather(requests: DataFrame, totals: np.ndarray | None, sweeps: int) -> np.ndarray:
-    """Totals of all restaurants after some sweeps: one row for each context at most."""
-    parts = requests.mapInArrow(_sampler(totals, sweeps, False), "room long, customers long, tables long, ones long, twos long")
-    out = np.zeros((4, CONTEXTS + 256 + 2))
-    for r in parts.groupBy("room").agg(*[F.sum(c).alias(c) for c in ("customers", "tables", "ones", "twos")]).collect():
-        out[:, r["room"]] = r[1:]
-    return out
+def _summed(parts: DataFrame, shards: int) -> tuple[DataFrame, np.ndarray]:
+    """The totals of each shard's contexts, and those that all shards share."""
+    totals = checkpointed(parts.groupBy("part").applyInArrow(_summer(shards), _TOTALS))
+    common = totals.where("common is not null").select("part", "common").collect()  # together one number for each shared restaurant
+    pieces = [np.frombuffer(r["common"], np.int64).reshape(4, -1) for r in sorted(common)]
+    return totals.drop("common"), np.concatenate(pieces or [np.zeros((4, _PLACES[-1] + 1))], axis=1).astype(float)
 
 
 def score_documents(docs: DataFrame, learn: str) -> DataFrame:
@@ -239,10 +311,15 @@ def score_documents(docs: DataFrame, learn: str) -> DataFrame:
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", "text", F.coalesce(F.expr(learn), F.lit(False)).alias("learn")) \
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    requests = checkpointed(rows.select("block", "text", "learn").groupBy("block").applyInArrow(_requester(blocks), _REQUEST).repartition(blocks, "shard"))
-    totals = _gather(requests, _gather(requests, None, 0), BURN_IN)
-    n_train, known = int(totals[0, :CONTEXTS].sum()), int(totals[0, -1])
-    answers = requests.mapInArrow(_sampler(totals, BURN_IN + SAMPLES, True), _ANSWER)
+    requests = dealt(rows.select("block", "text", "learn").groupBy("block").applyInArrow(_requester(blocks), _REQUEST), blocks, "shard")
+    release_shuffles(spark)
+    shards = requests.groupBy("shard")
+    begin = _sampler(blocks, None, 0, False)
+    totals, common = _summed(shards.applyInArrow(lambda asked: begin(asked), _PART), blocks)
+    totals, common = _summed(shards.cogroup(totals.groupBy("shard")).applyInArrow(_sampler(blocks, common, BURN_IN, False), _PART), blocks)
+    release_shuffles(spark)
+    n_train, known = int(common[0, -2]), int(common[0, -1])
+    answers = shards.cogroup(totals.groupBy("shard")).applyInArrow(_sampler(blocks, common, BURN_IN + SAMPLES, True), _ANSWER)
 
     def score(table: pa.Table, answer: pa.Table) -> pa.Table:
         block, n = read_block(table["text"]), table.num_rows
@@ -250,7 +327,7 @@ def score_documents(docs: DataFrame, learn: str) -> DataFrame:
         counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in parts["known"]]).astype(float)
         scores = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in parts["scores"]]).astype(float)
         base = np.log10((counts + 0.1) / (n_train + 0.1 * (known + 1)))
-        word = block.pairs[block.tokens] >> 16
+        word = block.pairs[block.tokens] >> 32
         return pa.table({"doc_id": table["doc_id"], "learn": table["learn"], "n_tokens": np.bincount(block.rows, minlength=n),
                          "n_known": np.bincount(block.rows, counts[word] > 0, n).astype(np.int64), "train_tokens": np.full(n, n_train),
                          "base_score": np.bincount(block.rows, base[word], n), "score": np.bincount(block.rows, scores[block.tokens], n)})

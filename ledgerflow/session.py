@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -89,3 +90,27 @@ def checkpointed(df):
     lost executor never forces its recomputation and later reuse reads it once."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def dealt(df, partitions: int, key: str):
+    """``df`` checkpointed in partitions by ``key``, so later groupings by it need no shuffle.
+
+    Spark remembers the partitioning only of plans that are not adaptive.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return checkpointed(df.repartition(partitions, key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of plans that nothing refers to any more.
+
+    It does so only when its driver collects garbage, which may be long after a
+    large step is checkpointed.
+    """
+    gc.collect()
+    spark._jvm.System.gc()

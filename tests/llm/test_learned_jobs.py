@@ -47,6 +47,13 @@ def test_model_beats_word_counts_on_held_out_texts(spark, sf_dir):
     assert all(r["score"] < 0 for r in scored.values())
 
 
+def test_words_that_end_alike_are_contexts_of_their_own(spark):
+    rows = [(i, "fast car" if i % 2 else "last day") for i in range(40)] + [(40, "fast car"), (41, "fast day"), (42, "last car"), (43, "last day")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, "doc_id < 40").where("doc_id >= 40").collect()}
+    assert min(score[40], score[43]) > max(score[41], score[42]) + 0.5
+
+
 @pytest.mark.parametrize("links", [[], [(5, 4), (4, 3), (3, 2), (2, 1), (9, 8), (8, 8)]])
 def test_components_are_named_by_their_smallest_id(spark, links):
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
