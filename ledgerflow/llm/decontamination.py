@@ -31,9 +31,10 @@ def _joined(words: Column) -> Column:
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``window``, its ``size`` in words and the ``items`` that hold it; a shorter item is one window.
 
+    Texts without an id give windows too, but no item.
     ``anchor`` is the window's longest word, most likely its rarest, and ``shift`` its place.
     """
-    words = benchmark.select(F.col("item_id"), _words("text").alias("words")).where("size(words) > 0 and item_id is not null")
+    words = benchmark.select(F.col("item_id"), _words("text").alias("words")).where("size(words) > 0")
     size = F.least(F.size("words"), F.lit(window))
     each = F.transform(F.sequence(F.lit(0), F.size("words") - size), lambda i: F.slice("words", i + 1, size))
     longest = F.array_max(F.transform("own", lambda w, i: F.struct(F.length(w).alias("n"), (-i).alias("back"), w.alias("word"))))
