@@ -78,11 +78,17 @@ def _random(candidate: Column) -> Column:
     return F.when(candidate.rlike(ALLOWED), F.lit(False)).otherwise(_most_entropy(candidate) >= least)
 
 
+def _covered(match: Column, spans: Column) -> Column:
+    """Whether sorted spans together cover every character of a match."""
+    return F.aggregate(spans, match["start"], lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at)) >= match["end"]
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``secrets``: ``start``, ``kind`` (its place in ``KINDS``) and ``end`` of each span, in that order.
 
     Places count characters, ends are exclusive. A NULL or empty text has none.
-    A string that a known format covers is not reported again as a random one.
+    A string that known formats cover whole is not reported again as a random one;
+    one that they cover in part is, beside them.
     A column of ``docs`` named ``secrets`` is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -92,8 +98,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def spans(matches: Column, kind: int) -> Column:
         return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
-    known = docs.withColumn("secrets", F.concat(*[spans(m, i) for i, m in enumerate(found)]))
-    more = F.filter(_matches(text, CANDIDATE), lambda m: ~F.exists("secrets", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])) & _random(m["match"]))
+    known = docs.withColumn("secrets", F.array_sort(F.concat(*[spans(m, i) for i, m in enumerate(found)])))
+    more = F.filter(_matches(text, CANDIDATE), lambda m: ~_covered(m, F.col("secrets")) & _random(m["match"]))
     return known.withColumn("secrets", F.array_sort(F.concat("secrets", spans(more, 3))))
 
 
