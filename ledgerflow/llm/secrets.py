@@ -8,6 +8,9 @@ string's character class. Strings on the allow list are never reported.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +20,45 @@ KINDS = ["assign", "access", "hex", "entropy"]
 ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}"
-
 WINDOW = 20
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW
+
+#: Results that a scan gathers before it adds them to the others, and counts held in one long.
+BLOCK, PACKED = 256, 12
 #: Bits per character that a window must reach, by the string's characters.
 LEAST_BITS = {"^[0-9a-fA-F]+$": 3.2, "^[A-Za-z0-9]+$": 3.7, ".*": 3.9}
 #: Long strings that are no secrets: without a digit or without a letter, ids in groups, file and web paths.
 ALLOWED = r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^/?[a-z_-]+(/[a-z0-9_-]+)+/?$"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, wherever and however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _scan(items: Column, first: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` makes of each item, given what it carried on from the items before.
+
+    ``kind`` is the type of the results. They are gathered in blocks, because each
+    addition to an array copies it.
+    """
+    def add(acc: Column, item: Column) -> Column:
+        carried, result = step(acc["at"], item)
+        return F.struct(carried.alias("at"), F.concat(acc["out"], F.array(result)).alias("out"))
+
+    def add_block(acc: Column, start: Column, items: Column) -> Column:
+        new = F.aggregate(F.slice(items, start, BLOCK), F.struct(acc["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("out")), add)
+        return _bound(new, lambda n: F.struct(n["at"].alias("at"), F.concat(acc["out"], F.array(n["out"])).alias("out")))
+
+    state = F.struct(first.alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+
+    def gather(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+        return F.aggregate(starts, state, lambda acc, i: add_block(acc, i, items), lambda acc: F.flatten(acc["out"]))
+
+    return _bound(items, gather)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern as ``match``, ``start`` and ``end`` in characters.
 
@@ -33,43 +66,56 @@ def _matches(text: Column, pattern: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<match:string,start:int,end:int>>").alias("out"))
+    kind = "struct<match:string,start:int,end:int>"
 
-    def add(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["between"])
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["between"])
         end = start + F.length(pair["match"])
-        return F.struct(end.alias("at"), F.concat(acc["out"], F.array(
-            F.struct(pair["match"].alias("match"), start.alias("start"), end.alias("end")))).alias("out"))
+        return end, F.struct(pair["match"].alias("match"), start.alias("start"), end.alias("end"))
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("match"))
-    none = F.array().cast("array<struct<match:string,start:int,end:int>>")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, state, add, lambda acc: acc["out"])).otherwise(none)
+    pairs = F.zip_with(between, found, lambda b, m: F.struct(b.alias("between"), m.alias("match")))
+    placed = _scan(F.filter(pairs, lambda p: p["match"].isNotNull()), F.lit(0), kind, place)
+    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(f"array<{kind}>"))
 
 
-def _bits(n: Column) -> Column:
-    """A count's share in the entropy sum; 0 for an empty count."""
-    return F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
+def _rises() -> Column:
+    """By how much the sum of n log2(n) over all counts rises when one grows from n, from 0 on."""
+    bits = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 2)]
+    return F.lit([after - before for before, after in zip(bits, bits[1:])])
 
 
 def _most_entropy(text: Column) -> Column:
-    """The largest entropy, in bits per character, of any window of the string."""
-    chars = F.transform(F.split(text, ""), lambda c: F.ascii(c))
-    head = F.slice(chars, 1, WINDOW)
-    counts = F.transform(F.sequence(F.lit(0), F.lit(127)), lambda code: F.size(F.filter(head, lambda c: c == code)).cast("double"))
-    total = F.aggregate(counts, F.lit(0.0), lambda acc, n: acc + _bits(n))
-    state = F.struct(counts.alias("counts"), total.alias("total"), total.alias("least"))
-
-    def slide(acc: Column, i: Column) -> Column:
-        gone, new = F.element_at(chars, i - WINDOW), F.element_at(chars, i)
-        lost, won = F.element_at(acc["counts"], gone + 1), F.element_at(acc["counts"], new + 1)
-        changed = acc["total"] - _bits(lost) + _bits(lost - 1) - _bits(won) + _bits(won + 1)
-        total = F.when(gone == new, acc["total"]).otherwise(changed)
-        counts = F.transform(acc["counts"], lambda n, code: n + (code == new).cast("double") - (code == gone).cast("double"))
-        return F.struct(counts.alias("counts"), total.alias("total"), F.least(acc["least"], total).alias("least"))
-
-    later = F.when(F.length(text) > WINDOW, F.sequence(F.lit(WINDOW + 1), F.length(text))).otherwise(F.array().cast("array<int>"))
-    least = F.aggregate(later, state, slide, lambda acc: acc["least"])
-    return F.log2(F.lit(float(WINDOW))) - least / WINDOW
+    """The largest entropy, in bits per character, of any window of the string.
+
+    A step of the window takes one character's count down and one's up. The counts
+    are five bits each, ``PACKED`` of them in a long.
+    """
+    def counter(char: Column) -> Column:
+        code = F.greatest(F.ascii(char) - ord("+"), F.lit(0))
+        return _bound(F.struct(F.floor(code / PACKED).cast("int").alias("part"), (code % PACKED * 5).alias("shift")), lambda c: F.struct(
+            c["part"], c["shift"], F.call_function("shiftleft", F.lit(1).cast("long"), c["shift"]).alias("unit")))
+
+    def count(counts: Column, of: Column) -> Column:
+        return F.call_function("shiftright", F.element_at(counts, of["part"] + 1), of["shift"]).bitwiseAND(F.lit(31).cast("long")).cast("int")
+
+    def slide(acc: Column, gone: Column, new: Column) -> Column:
+        change = F.element_at(_rises(), count(acc["counts"], new) + 1) - F.element_at(_rises(), count(acc["counts"], gone))
+        counts = F.transform(acc["counts"], lambda n, i: n + F.when(i == new["part"], new["unit"]).otherwise(0)
+                             - F.when(i == gone["part"], gone["unit"]).otherwise(0))
+        return F.struct(counts.alias("counts"), (acc["total"] + F.when(gone == new, 0.0).otherwise(change)).alias("total"),
+                        F.least(acc["least"], acc["total"]).alias("least"))
+
+    def search(chars: Column) -> Column:
+        empty = F.struct(F.array_repeat(F.lit(0).cast("long"), -(-80 // PACKED)).alias("counts"), F.lit(0.0).alias("total"))
+        head = F.aggregate(F.slice(chars, 1, WINDOW), empty, lambda acc, new: F.struct(
+            F.transform(acc["counts"], lambda n, i: n + F.when(i == new["part"], new["unit"]).otherwise(0)).alias("counts"),
+            (acc["total"] + F.element_at(_rises(), count(acc["counts"], new) + 1)).alias("total")))
+        state = _bound(head, lambda h: F.struct(h["counts"], h["total"], h["total"].alias("least")))
+        steps = F.when(F.size(chars) > WINDOW, F.sequence(F.lit(1), F.size(chars) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(steps, state, lambda acc, i: slide(acc, F.element_at(chars, i), F.element_at(chars, i + WINDOW)),
+                           lambda acc: F.least(acc["least"], acc["total"]))
+
+    return F.log2(F.lit(float(WINDOW))) - _bound(F.transform(F.split(text, ""), counter), search) / WINDOW
 
 
 def _random(candidate: Column) -> Column:
@@ -78,9 +124,21 @@ def _random(candidate: Column) -> Column:
     return F.when(candidate.rlike(ALLOWED), F.lit(False)).otherwise(_most_entropy(candidate) >= least)
 
 
-def _covered(match: Column, spans: Column) -> Column:
-    """Whether sorted spans together cover every character of a match."""
-    return F.aggregate(spans, match["start"], lambda at, s: F.when(s["start"] <= at, F.greatest(at, s["end"])).otherwise(at)) >= match["end"]
+def _not_covered(matches: Column, spans: Column) -> Column:
+    """The matches that sorted spans do not cover whole, even together."""
+    def join(at: Column, s: Column) -> tuple[Column, Column]:
+        new = F.struct(F.when(s["start"] <= at["end"], at["start"]).otherwise(s["start"]).alias("start"), F.greatest(at["end"], s["end"]).alias("end"))
+        return new, new
+
+    def reach(at: Column, item: Column) -> tuple[Column, Column]:
+        known = item["match"].isNull()
+        return F.when(known, F.greatest(at, item["end"])).otherwise(at), F.when(~known & (at < item["end"]), item)
+
+    nowhere = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))
+    joined = F.transform(_scan(spans, nowhere, "struct<start:int,end:int>", join), lambda s: F.struct(
+        s["start"], F.lit(None).cast("string").alias("match"), s["end"]))  # NULL sorts before a match at the same place
+    found = F.transform(matches, lambda m: F.struct(m["start"], m["match"], m["end"]))
+    return F.filter(_scan(F.array_sort(F.concat(joined, found)), F.lit(0), "struct<start:int,match:string,end:int>", reach), lambda m: m.isNotNull())
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -99,12 +157,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
     known = docs.withColumn("secrets", F.array_sort(F.concat(*[spans(m, i) for i, m in enumerate(found)])))
-    more = F.filter(_matches(text, CANDIDATE), lambda m: ~_covered(m, F.col("secrets")) & _random(m["match"]))
+    more = F.filter(_not_covered(_matches(text, CANDIDATE), F.col("secrets")), lambda m: _random(m["match"]))
     return known.withColumn("secrets", F.array_sort(F.concat("secrets", spans(more, 3))))
 
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; other texts stay as they are."""
+    """``docs`` with every secret in ``text`` replaced by ``mark``; other texts and all other columns stay as they are."""
     text = F.col("text")
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -114,7 +172,8 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), new.alias("out"))
 
     clean = F.aggregate("secrets", state, cut, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"))
+    return found.select(F.col("row").withField("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).alias("row")).select("row.*")
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
