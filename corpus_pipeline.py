@@ -20,23 +20,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; empty and NULL texts stay.
+
+    Rows that repeat an id and its text count once.
+    """
     return near_duplicates.keep_one_each(docs)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that don't repeat passages of ``benchmark``."""
+    """Documents that don't repeat passages of ``benchmark``, each row judged by its own text; NULL texts stay."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, secrets in their texts replaced and ``n_chars`` counted anew."""
-    counted = F.when(F.col("text").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType)
-    return secrets.redact(docs).withColumn("n_chars", F.coalesce(counted, F.col("n_chars")))
+    """All documents, secrets in their texts replaced and ``n_chars``, if there, counted anew; NULL texts keep theirs."""
+    clean = secrets.redact(docs)
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in the training sequences."""
+    """Where each piece of each document goes in the training sequences; a NULL text is an empty document."""
     return packing.pack_documents(docs)
 
 
