@@ -69,13 +69,15 @@ def withdrawal_entries(taken: DataFrame, as_of, job_id: str, remark: str, *key:
 
 
 def expire_buckets(balances: DataFrame, as_of, job_id: str) -> Withdrawal:
-    """Set every bucket whose validity date has passed to zero, with one entry each.
+    """Set every bucket whose validity date has passed to zero, with one entry for each of its rows.
 
     A bucket is good on its last day. Expiring again finds only zeros and adds nothing."""
     gone = has_passed(F.col("validity"), as_of) & (F.col("points_val") != 0)
-    expired = balances.where(gone).select("cust_no", "validity", (-F.col("points_val")).alias("points_val"))
+    same = Window.partitionBy(tcust(), "validity").orderBy("cust_no", "points_val")  # rows of one bucket get ids of their own
+    expired = balances.where(gone).select("cust_no", "validity", (-F.col("points_val")).alias("points_val"),
+                                          tcust().alias("_customer"), F.row_number().over(same).alias("_place"))
     left = balances.withColumn("points_val", F.when(gone, F.lit(0).cast("bigint")).otherwise(F.col("points_val")))
-    return Withdrawal(withdrawal_entries(expired, as_of, job_id, "expired", "cust_no", "validity"), left,
+    return Withdrawal(withdrawal_entries(expired, as_of, job_id, "expired", "_customer", "validity", "_place"), left,
                       finished_job(balances.sparkSession, job_id, "expiry", as_of))
 
 

@@ -146,9 +146,10 @@ def institution_impact(clean: DataFrame) -> DataFrame:
     """Papers, citations and h-index of every institution, and its citations relative to the
     average paper of the same year (papers of years without citations are left out there).
 
-    Records with the same ``ut`` count once. As in :func:`h_indices`, papers are first
+    Records with the same ``ut`` count once, those without one each. As in :func:`h_indices`, papers are first
     counted per citation count, so a large institution never lands whole in one task."""
-    once = clean.select("ut", "c1", "citations", "year").dropDuplicates(["ut"])
+    papers = clean.select("ut", "c1", "citations", "year")
+    once = papers.where("ut is not null").dropDuplicates(["ut"]).unionByName(papers.where("ut is null"))
     yearly = once.groupBy("year").agg(F.avg("citations").alias("_mean")).where(F.col("_mean") != 0)
     listed = (once.join(yearly, "year", "left")
               .select(F.explode(institutions(F.col("c1"))).alias("institution"), F.col("citations").cast("bigint"),

@@ -25,12 +25,13 @@ from ledgerflow.functions.periods import as_date_col, expiry_bucket
 from ledgerflow.functions.scoring import AWARD, DEDUCTION, entry_id, entry_type
 from ledgerflow.functions.text import keep_han, strip_han
 from ledgerflow.operators.joins import bounded_broadcast
-from ledgerflow.sources.snapshots import read_snapshot
+from ledgerflow.sources.snapshots import read_snapshot, staged
 from ledgerflow.sources.tables import read_table
 
 CLEAR_TYPES = ("1", "2")  # unpaid loan interest, overdue loan
 SUCCESS = "0"
 REVERSED = "2"  # job_log result for a job whose awards were reversed
+COUNTED = (SUCCESS, REVERSED)  # a reversed job's awards count, and so do the entries that take them back
 BALANCE_COLUMNS = ["cust_no", "validity", "cust_name", "points_val"]
 LEDGER_COLUMNS = ["sys_serial_no", "occur_date", "occur_time", "points_type", "cust_no", "points_val", "status",
                   "timestamp", "remark", "bak2", "validity"]
@@ -99,14 +100,15 @@ def exclusion_counts(facts: DataFrame, black_list: DataFrame) -> DataFrame:
                       F.count_if(F.col("_hit").isNull()).alias("rows_after"))
 
 
-def successful_jobs(job_log: DataFrame) -> DataFrame:
-    return job_log.where(F.col("result") == SUCCESS).select("job_id").distinct()
+def counted_jobs(job_log: DataFrame) -> DataFrame:
+    """Ids of the jobs whose entries count in customers' points."""
+    return job_log.where(F.col("result").isin(*COUNTED)).select("job_id").distinct()
 
 
 def discard_failed_entries(ledger: DataFrame, job_log: DataFrame) -> DataFrame:
-    """Drop entries written by jobs whose result is not success. Entries of
-    unknown jobs stay. Ids compare as strings, so neighbouring ids never match."""
-    failed = job_log.where(F.col("result") != SUCCESS).select(F.col("job_id").alias("bak2")).distinct()
+    """Drop entries written by jobs that failed or never finished. Entries of
+    unknown and of reversed jobs stay. Ids compare as strings, so neighbouring ids never match."""
+    failed = job_log.where(~F.col("result").isin(*COUNTED)).select(F.col("job_id").alias("bak2")).distinct()
     return ledger.join(bounded_broadcast(failed), "bak2", "left_anti").select(*ledger.columns)
 
 
@@ -128,17 +130,21 @@ def append_ledger(ledger: DataFrame, staged: DataFrame, key: str = "sys_serial_n
 
 
 def append_once(rows: DataFrame, path: str, key: str = "sys_serial_no") -> None:
-    """Append rows to a stored table, leaving out those whose id it holds."""
+    """Append rows to a stored table, leaving out those whose id it holds.
+
+    They are computed once, into a staging area that is empty again afterwards."""
     known = read_snapshot(rows.sparkSession, path)
-    (rows if known is None else new_entries(known.select(key), rows, key)).write.mode("append").parquet(path)
+    with staged(rows) as ready:
+        new = ready.dropDuplicates([key]) if known is None else new_entries(known.select(key), ready, key)
+        new.write.mode("append").parquet(path)
 
 
-def complete_entries(entries: DataFrame, as_of, job_id: str | Column, remark: str) -> DataFrame:
+def complete_entries(entries: DataFrame, as_of, job_id: str, remark: str) -> DataFrame:
     """Entries of a balance change with all ledger columns; the job id makes them count in the reconciliation."""
     day = F.date_format(as_date_col(as_of), "yyyyMMdd")
     return entries.withColumns({
         "occur_date": day, "occur_time": F.lit("000000"), "status": F.lit("0"), "remark": F.lit(remark),
-        "timestamp": F.concat(day, F.lit("000000")), "bak2": job_id if isinstance(job_id, Column) else F.lit(job_id)}).select(*LEDGER_COLUMNS)
+        "timestamp": F.concat(day, F.lit("000000")), "bak2": F.lit(job_id)}).select(*LEDGER_COLUMNS)
 
 
 def finished_job(spark: SparkSession, job_id: str, kind: str, as_of) -> DataFrame:
@@ -213,9 +219,10 @@ def ledger_deltas(ledger: DataFrame, cust_info: DataFrame | None) -> DataFrame:
     return sums.join(names, "cust_no", "left")
 
 
-def clamp_balances(balances: DataFrame, tag: str = "clamp") -> tuple[DataFrame, DataFrame]:
+def clamp_balances(balances: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
     """Raise negative balances to zero. Returns (new balances, adjustment entries):
-    one ``+|old|`` entry per raised row so the ledger still reconciles."""
+    one ``+|old|`` entry per raised row so the ledger still reconciles. ``tag``
+    names this run: entry ids follow from it, so each run needs its own."""
     cols = balances.columns
     new = balances.withColumn("points_val", F.when(F.col("points_val") < 0, F.lit(0).cast("bigint"))
                               .otherwise(F.col("points_val"))).select(*cols)
@@ -227,10 +234,11 @@ def clamp_balances(balances: DataFrame, tag: str = "clamp") -> tuple[DataFrame,
     return new, adj
 
 
-def clear_blacklisted(balances: DataFrame, black_list: DataFrame, tag: str = "clear") -> tuple[DataFrame, DataFrame]:
+def clear_blacklisted(balances: DataFrame, black_list: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
     """Zero every non-zero bucket of customers whose blacklist entries call for
     clearing. Returns (new balances, clearing entries); entries and balances come
-    from the same snapshot, so balance + entry = 0 for every entry."""
+    from the same snapshot, so balance + entry = 0 for every entry. ``tag`` names
+    this run: entry ids follow from it, so each run needs its own."""
     cleared = blacklist_action(black_list).where(F.col("action") == "clear").select(
         F.col("cust_no").alias("_ck"), F.lit(True).alias("_clear"))
     cols = balances.columns
@@ -247,7 +255,7 @@ def clear_blacklisted(balances: DataFrame, black_list: DataFrame, tag: str = "cl
 
 def balance_reconciliation(balances: DataFrame, ledger: DataFrame, job_log: DataFrame) -> DataFrame:
     """Each bucket's balance next to the sum of its successful ledger entries."""
-    ok = ledger.join(bounded_broadcast(successful_jobs(job_log).withColumnRenamed("job_id", "bak2")), "bak2",
+    ok = ledger.join(bounded_broadcast(counted_jobs(job_log).withColumnRenamed("job_id", "bak2")), "bak2",
                      "left_semi")
     led = ok.groupBy(tcust().alias("cust_no"), "validity").agg(F.sum("points_val").alias("ledger_points"))
     bal = balances.groupBy(tcust().alias("cust_no"), "validity").agg(F.sum("points_val").alias("balance"))
@@ -268,7 +276,7 @@ class Posting:
 
 
 def post_awards(staged: DataFrame, balances: DataFrame, cust_info: DataFrame, black_list: DataFrame,
-                as_of, years: int, ledger: DataFrame | None = None, tag: str = "post",
+                as_of, years: int, tag: str, ledger: DataFrame | None = None,
                 normalised: bool = False, applied: DataFrame | None = None) -> Posting:
     """Post one run's staged entries: total per customer, name and bucket them,
     merge into the balances, then zero every bucket of customers to clear.
@@ -276,13 +284,14 @@ def post_awards(staged: DataFrame, balances: DataFrame, cust_info: DataFrame, bl
 
     ``applied`` holds the ids of the jobs that the balances contain already
     (:func:`applied_jobs`): their points are not added again. ``tag`` is the job that the
-    clearing entries belong to; they reconcile once the job log holds it as a success."""
+    clearing entries belong to, one of its own for each run; they reconcile once the job log
+    holds it as a success."""
     bucket = expiry_bucket(as_of, years)
     staged_b = staged.withColumn("validity", bucket)
     jobs = staged.select(F.col("bak2").alias("job_id")).distinct() if "bak2" in staged.columns else None
     due = staged_b
     if applied is not None:
-        due = staged_b.join(F.broadcast(applied.select(F.col("job_id").alias("bak2"))), "bak2", "left_anti")
+        due = staged_b.join(bounded_broadcast(applied.select(F.col("job_id").alias("bak2"))), "bak2", "left_anti")
         jobs = applied.select("job_id").union(jobs).distinct()
     totals = due.groupBy(tcust().alias("cust_no"), "validity").agg(F.sum("points_val").alias("points_val"))
     names = latest_cust_info(cust_info).select("cust_no", "cust_name")
@@ -319,16 +328,17 @@ class Reversal:
     entries: DataFrame   # reversal and adjustment entries
     balances: DataFrame  # full new balance table
     jobs: DataFrame      # ids of the jobs to mark reversed
-    tag: str = "reversal"  # job id of the adjustments
+    tag: str             # id of the job that the entries belong to
 
 
 def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame, black_list: DataFrame,
-                    validity: str | None = None, tag: str = "reversal",
+                    tag: str, validity: str | None = None,
                     cust_info: DataFrame | None = None, normalised: bool = False,
                     jobs: DataFrame | None = None) -> Reversal:
     """Reverse the selected ledger entries once each, except for blacklisted
     customers, post the reversals, and clamp every negative balance to zero with
-    an adjustment entry. ``jobs`` (``job_id``) are the jobs to mark reversed, such as
+    an adjustment entry. ``tag`` is the id of the reversal's own job, a new one for
+    each run. ``jobs`` (``job_id``) are the jobs to mark reversed, such as
     :func:`jobs_of_date` finds; by default those with selected entries, which leaves
     out jobs that posted nothing."""
     sel = selected.join(bounded_broadcast(blacklisted_keys(black_list)).withColumnRenamed("cust_no", "_ck"),
@@ -374,19 +384,19 @@ def jobs_of_rule(job_log: DataFrame, rule_id: str, start: str, end: str) -> Data
 
 def select_date(ledger: DataFrame, job_log: DataFrame, data_date: str) -> DataFrame:
     jobs = jobs_of_date(job_log, data_date).select(F.col("job_id").alias("bak2"))
-    return ledger.join(F.broadcast(jobs), "bak2", "left_semi")
+    return ledger.join(bounded_broadcast(jobs), "bak2", "left_semi")
 
 
 def select_rule(ledger: DataFrame, job_log: DataFrame, rule_id: str, start: str, end: str) -> DataFrame:
     jobs = jobs_of_rule(job_log, rule_id, start, end).select(F.col("job_id").alias("bak2"))
-    return ledger.join(F.broadcast(jobs), "bak2", "left_semi")
+    return ledger.join(bounded_broadcast(jobs), "bak2", "left_semi")
 
 
 def mark_reversed(job_log: DataFrame, jobs: DataFrame) -> DataFrame:
     """The job log with the given jobs' result set to reversed, so they may run again."""
     hit = jobs.select("job_id", F.lit(True).alias("_rev"))
     cols = job_log.columns
-    return (job_log.join(F.broadcast(hit), "job_id", "left")
+    return (job_log.join(bounded_broadcast(hit), "job_id", "left")
             .withColumn("result", F.when(F.col("_rev"), F.lit(REVERSED)).otherwise(F.col("result")))
             .select(*cols))
 
@@ -396,15 +406,15 @@ def commit_reversal(rev: Reversal, ledger_path: str, balances_path: str, job_log
     """Append the entries, then write the new balances (a new location), then
     the job log with the jobs marked reversed (also a new location).
 
-    The awards of a reversed job no longer count, and neither do their reversals. The
-    adjustments do: they belong to a successful job of their own, named by the tag."""
+    The awards of a reversed job go on counting, and so do the entries: they belong to
+    a successful job of their own, named by the tag. So awards that were not taken
+    back, those of blacklisted customers, stay in ledger and balances alike."""
     day = as_of if as_of is not None else dt.date.today()
-    job = F.when(F.col("kind") == "adjustment", F.lit(rev.tag)).otherwise(F.lit("reversal"))
-    append_once(complete_entries(rev.entries, day, job, "reversed"), ledger_path)
+    append_once(complete_entries(rev.entries, day, rev.tag, "reversed"), ledger_path)
     rev.balances.write.mode("errorifexists").parquet(balances_path)
     if job_log is not None and job_log_path is not None:
         log = mark_reversed(job_log, rev.jobs)
-        own = finished_job(log.sparkSession, rev.tag, "adjustment", day)
+        own = finished_job(log.sparkSession, rev.tag, "reversal", day)
         log.unionByName(new_entries(log, own, "job_id"), allowMissingColumns=True) \
             .write.mode("errorifexists").parquet(job_log_path)
 
@@ -451,12 +461,12 @@ def merge_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clamp_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     bal = read_table(spark, tables_dir, "point_account").select(*BALANCE_COLUMNS)
-    return clamp_balances(bal)[0]
+    return clamp_balances(bal, "clamp")[0]
 
 
 def clear_blacklisted_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     bal = read_table(spark, tables_dir, "point_account").select(*BALANCE_COLUMNS)
-    entries = clear_blacklisted(bal, read_table(spark, tables_dir, "black_list"))[1]
+    entries = clear_blacklisted(bal, read_table(spark, tables_dir, "black_list"), "clear")[1]
     return entries.select("cust_no", "validity", "points_val", "points_type")
 
 
@@ -474,7 +484,7 @@ def _reverse(spark: SparkSession, tables_dir: str, selected_fn, validity: str |
     ledger = read_table(spark, tables_dir, "point_detail")
     job_log = read_table(spark, tables_dir, "job_log")
     rev = reverse_entries(selected_fn(ledger, job_log), ledger, read_table(spark, tables_dir, "point_account"),
-                          read_table(spark, tables_dir, "black_list"), validity, tag)
+                          read_table(spark, tables_dir, "black_list"), tag, validity)
     return rev.entries
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.session import ensure_checkpoint_dir
+
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the dataset at ``path`` (the caller never reads it in the same plan)."""
@@ -30,3 +34,17 @@ def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]
         write_snapshot(build(), path)
         df = spark.read.parquet(path)
     return df
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to a new staging folder and read back; the folder goes when the block ends.
+
+    After an error it stays, so that nothing computed is lost.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staging-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -86,6 +86,51 @@ def test_reversal_and_adjustment_reconcile(spark, scratch):
     assert [(r["balance"], r["ledger_points"]) for r in got.collect()] == [(0, 0)]
 
 
+def test_runs_with_their_own_tags_reconcile(spark, scratch):
+    """Two clearings, two clamps and a reversal that a blacklisted customer escapes, from one ledger."""
+    columns = "sys_serial_no string, occur_date string, cust_no string, points_val long, bak2 string, validity string"
+    nobody = spark.createDataFrame([], "cust_no string, black_type string")
+    ledger.append_once(spark.createDataFrame([(f"e{i}", "20200101", c, n, "j1", "v") for i, (c, n) in enumerate([("a", 10), ("b", 5), ("c", -3)])], columns),
+                       f"{scratch}/ledger")
+    log = spark.createDataFrame([("j1", "0")], "job_id string, result string")
+    balances = spark.createDataFrame([("a", "v", "n", 10), ("b", "v", "n", 5), ("c", "v", "n", -3)], BALANCES)
+
+    def stored():
+        return spark.read.schema(SCHEMAS["point_detail"]).parquet(f"{scratch}/ledger")
+
+    def agrees(balances, log):
+        closing = {r["cust_no"]: r["closing"] for r in accounts.points_statement(stored(), log).orderBy("month").collect()}
+        assert closing == {r["cust_no"]: r["points_val"] for r in balances.collect()}
+        assert all(r["agrees"] for r in ledger.balance_reconciliation(balances, stored(), log).collect())
+
+    for run in ("clear-1", "clear-2"):  # the customer earns again in between
+        balances, entries = ledger.clear_blacklisted(balances, spark.createDataFrame([("a", "1")], "cust_no string, black_type string"), run)
+        ledger.append_once(ledger.complete_entries(entries, "2020-01-02", run, "cleared"), f"{scratch}/ledger")
+        log = log.unionByName(ledger.finished_job(spark, run, "clearing", "2020-01-02"), allowMissingColumns=True)
+        agrees(balances, log)
+        more = spark.createDataFrame([(f"m-{run}", "20200103", "a", 4, "j1", "v"), (f"n-{run}", "20200103", "c", -2, "j1", "v")], columns)
+        ledger.append_once(more, f"{scratch}/ledger")
+        balances = ledger.merge_balances(balances, ledger.ledger_deltas(more, None), names_from_deltas=False)
+    for run in ("clamp-1", "undo-j1"):
+        if run == "clamp-1":
+            balances, entries = ledger.clamp_balances(balances, run)
+            ledger.append_once(ledger.complete_entries(entries, "2020-01-04", run, "raised"), f"{scratch}/ledger")
+            log = log.unionByName(ledger.finished_job(spark, run, "clamp", "2020-01-04"), allowMissingColumns=True)
+        else:
+            kept = spark.createDataFrame([("b", "3")], "cust_no string, black_type string")
+            undo = ledger.reverse_entries(ledger.select_job(stored(), "j1"), stored(), balances, kept, run)
+            ledger.commit_reversal(undo, f"{scratch}/ledger", f"{scratch}/balances", log, f"{scratch}/log", "2020-01-05")
+            balances, log = spark.read.parquet(f"{scratch}/balances"), spark.read.parquet(f"{scratch}/log")
+            assert {r["cust_no"]: r["points_val"] for r in balances.where("cust_no = 'b'").collect()} == {"b": 5}
+        agrees(balances, log)
+
+
+def test_every_row_of_a_repeated_bucket_expires(spark):
+    rows = [("a", "20161231", "n", 3), ("a ", "20161231", "n", 3), ("a", "20161231", "n", 3)]
+    gone = accounts.expire_buckets(spark.createDataFrame(rows, BALANCES), "2017-07-01", "x")
+    assert gone.entries.select("sys_serial_no").distinct().count() == 3
+
+
 def rule(prop_value="1", formula="1,3,0", date_key="trans_dt"):
     return rules.Rule("R", 0, "r", None, "cust_no", formula, "1",
                       (rules.Condition("p", "avg", date_key, "trans_amt", ">=", prop_value, "1"),))

@@ -40,7 +40,7 @@ def test_reverse_example_and_idempotent(spark):
     led = spark.createDataFrame([("e1", "1000000001 ", 10, "J1", "20181231"),
                                  ("e2", "1000000009", 5, "J1", "20181231")], LED)
     bl = spark.createDataFrame([("1000000009", "3")], "cust_no string, black_type string")
-    rev = ledger.reverse_entries(ledger.select_job(led, "J1"), led, bal, bl)
+    rev = ledger.reverse_entries(ledger.select_job(led, "J1"), led, bal, bl, "undo")
     got = sorted((r.cust_no, r.points_val, r.kind, r.reverses_id) for r in rev.entries.collect())
     assert got == [("1000000001", -10, "reversal", "e1"), ("1000000001", 6, "adjustment", None),
                    ("1000000002", 3, "adjustment", None)]
@@ -48,7 +48,7 @@ def test_reverse_example_and_idempotent(spark):
     # Second run over the ledger that now holds the reversals adds nothing.
     led2 = led.unionByName(rev.entries.select("sys_serial_no", "cust_no", "points_val", "reverses_id",
                                               "validity", F.lit("R").alias("bak2")), allowMissingColumns=True)
-    again = ledger.reverse_entries(ledger.select_job(led2, "J1"), led2, rev.balances, bl)
+    again = ledger.reverse_entries(ledger.select_job(led2, "J1"), led2, rev.balances, bl, "undo-2")
     assert again.entries.count() == 0
 
 
@@ -68,7 +68,7 @@ def test_merge_law_and_null_name(spark):
 def test_clear_law(spark):
     bal = spark.createDataFrame([("1", "a", "x", -5), ("1", "b", "x", 0), ("2", "a", "y", 9)], BAL)
     bl = spark.createDataFrame([("1 ", "2"), ("1", "2"), ("2", None)], "cust_no string, black_type string")
-    new, entries = ledger.clear_blacklisted(bal, bl)
+    new, entries = ledger.clear_blacklisted(bal, bl, "run")
     e = [(r.cust_no, r.validity, r.points_val) for r in entries.collect()]
     assert e == [("1", "a", 5)]
     assert {(r.cust_no, r.validity): r.points_val for r in new.collect()} == {("1", "a"): 0, ("1", "b"): 0,

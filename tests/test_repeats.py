@@ -17,11 +17,11 @@ def test_an_entry_is_reversed_once(spark):
     entries = spark.createDataFrame([("e1", "c1", 5, "j1", "20201231")], "sys_serial_no string, cust_no string, points_val long, bak2 string, validity string")
     balances = spark.createDataFrame([("c1", "20201231", "n", 5)], "cust_no string, validity string, cust_name string, points_val long")
     nobody = spark.createDataFrame([], "cust_no string, black_type string")
-    first = ledger.reverse_entries(entries, entries, balances, nobody)
+    first = ledger.reverse_entries(entries, entries, balances, nobody, "undo")
     assert [(r["points_val"], r["kind"]) for r in first.entries.collect()] == [(-5, "reversal")]
     # Read back with the ledger's own columns only, as a declared schema does.
     after = entries.unionByName(first.entries.select("sys_serial_no", "cust_no", "points_val", F.lit(None).cast("string").alias("bak2"), "validity"))
-    assert ledger.reverse_entries(entries, after, first.balances, nobody).entries.count() == 0
+    assert ledger.reverse_entries(entries, after, first.balances, nobody, "again").entries.count() == 0
 
 
 def test_clearing_entries_of_a_stopped_commit_are_not_written_twice(spark, scratch):
@@ -50,7 +50,7 @@ def test_jobs_that_posted_nothing_are_marked_reversed(spark):
     entries = spark.createDataFrame([("e1", "c1", 5, "j1", "20201231")], "sys_serial_no string, cust_no string, points_val long, bak2 string, validity string")
     balances = spark.createDataFrame([("c1", "20201231", "n", 5)], "cust_no string, validity string, cust_name string, points_val long")
     nobody = spark.createDataFrame([], "cust_no string, black_type string")
-    found = ledger.reverse_entries(ledger.select_date(entries, log, "20200102"), entries, balances, nobody,
+    found = ledger.reverse_entries(ledger.select_date(entries, log, "20200102"), entries, balances, nobody, "undo",
                                    jobs=ledger.jobs_of_date(log, "20200102"))
     marked = {r["job_id"]: r["result"] for r in ledger.mark_reversed(log, found.jobs).collect()}
     assert marked == {"j1": ledger.REVERSED, "j2": ledger.REVERSED, "j3": "0"}

@@ -69,10 +69,10 @@ def test_commit_posting_order_and_rerun(spark, scratch):
     bl = spark.createDataFrame([], "cust_no string, black_type string")
     led_path = os.path.join(scratch, "ledger")
     empty = spark.createDataFrame([], DET)
-    p1 = ledger.post_awards(staged, bal, cust, bl, "2017-01-01", 1, ledger=empty)
+    p1 = ledger.post_awards(staged, bal, cust, bl, "2017-01-01", 1, "run-1", ledger=empty)
     ledger.commit_posting(p1, led_path, os.path.join(scratch, "bal1"))
     led = spark.read.parquet(led_path)
-    p2 = ledger.post_awards(staged, bal, cust, bl, "2017-01-01", 1, ledger=led)
+    p2 = ledger.post_awards(staged, bal, cust, bl, "2017-01-01", 1, "run-2", ledger=led)
     assert p2.ledger_entries.count() == 0
     ledger.commit_posting(p2, led_path, os.path.join(scratch, "bal2"))
     assert spark.read.parquet(led_path).count() == 1
@@ -89,8 +89,20 @@ def test_commit_reversal_marks_jobs(spark, scratch):
                                 "job_id string, batch_id string, rule_id string, special_flag int, repetition int, "
                                 "data_date string, start_time timestamp, end_time timestamp, result string")
     bl = spark.createDataFrame([], "cust_no string, black_type string")
-    rev = ledger.reverse_entries(ledger.select_job(led, "J1"), led, bal, bl)
+    rev = ledger.reverse_entries(ledger.select_job(led, "J1"), led, bal, bl, "undo")
     ledger.commit_reversal(rev, os.path.join(scratch, "ledger"), os.path.join(scratch, "bal"), log,
                            os.path.join(scratch, "jobs"))
-    assert [r.result for r in spark.read.parquet(os.path.join(scratch, "jobs")).collect()] == [ledger.REVERSED]
+    assert {r.job_id: r.result for r in spark.read.parquet(os.path.join(scratch, "jobs")).collect()} == {
+        "J1": ledger.REVERSED, "undo": ledger.SUCCESS}
     assert [r.points_val for r in spark.read.parquet(os.path.join(scratch, "bal")).collect()] == [0]
+
+
+def test_staging_is_empty_after_an_append(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "id string, n int")
+    with snapshots.staged(rows) as ready:
+        folder = os.path.dirname(ready.inputFiles()[0].removeprefix("file://"))
+        assert ready.count() == 3 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    for _ in range(2):
+        ledger.append_once(rows, os.path.join(scratch, "t"), "id")
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == 2
