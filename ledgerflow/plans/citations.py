@@ -5,11 +5,13 @@ Authors are matched to papers whose address text contains the author's name
 (so ``Li, X`` also credits ``Li, XY``), or, in the exact variant, to papers
 listing the name in a bracketed author block.
 
-The substring match is a blocked join, not authors x papers: each name of at
-least ``K`` characters is keyed by its rarest ``K``-gram (frequencies counted
-over the papers), papers emit their distinct ``K``-grams, the two meet in an
-equi-join and ``contains`` confirms each candidate. Shorter names meet the
-papers' substrings of their own length. The h-index needs no per-author sort
+The substring match looks for all names at once in one pass over each address,
+with an automaton of the names in every task. Names too many for that meet the
+papers in a blocked join, not authors x papers: each name of at least ``K``
+characters is keyed by its rarest ``K``-gram (frequencies counted over the
+papers), papers emit their distinct ``K``-grams, the two meet in an equi-join and
+``contains`` confirms each candidate. Shorter names meet the papers' substrings of
+their own length. The h-index needs no per-author sort
 of papers: matches are first counted per (author, citation count), and the
 window runs over those few distinct counts, so a prolific author never lands
 whole in one task.
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.operators.patterns import bounded_patterns, patterns_in_texts
 from ledgerflow.sources.tables import read_table
 
 GRAM = 5
@@ -69,13 +72,21 @@ def _safe_grams(text: Column, k: int) -> Column:
     return F.when(F.length(text) >= k, _grams(text, k)).otherwise(F.array().cast("array<string>"))
 
 
-def author_paper_match(authors: DataFrame, papers: DataFrame, k: int = GRAM) -> DataFrame:
+def author_paper_match(authors: DataFrame, papers: DataFrame) -> DataFrame:
     """All (author, paper occurrence) pairs where the paper's ``c1`` contains the
     author's name as a literal, case-sensitive substring.
 
     ``authors``: column ``first_author`` (distinct names). ``papers``: ``c1``
     plus any columns to carry. Returns the author column plus the paper columns.
     """
+    names = bounded_patterns(authors.select("first_author").where(F.col("first_author").isNotNull()).distinct())
+    if names is None:
+        return blocked_match(authors, papers)
+    return patterns_in_texts(papers, "c1", names, "first_author").select("first_author", *papers.columns)
+
+
+def blocked_match(authors: DataFrame, papers: DataFrame, k: int = GRAM) -> DataFrame:
+    """:func:`author_paper_match` as a join, for any number of authors."""
     names = authors.select("first_author").where(F.col("first_author").isNotNull()).distinct()
     pcols = papers.columns
     long_names = names.where(F.length("first_author") >= k)
@@ -163,14 +174,14 @@ def institution_impact(clean: DataFrame) -> DataFrame:
         F.try_divide(F.sum("_sum"), F.sum("_n")).alias("relative_impact")))
 
 
-def author_impact(clean: DataFrame, match: str = "substring", k: int = GRAM) -> DataFrame:
+def author_impact(clean: DataFrame, match: str = "substring") -> DataFrame:
     """h-index, crossing rank and latest year of every first author."""
     authors = clean.select("first_author").distinct()
     papers = clean.select("c1", "citations")
     if match == "exact":
         matches = author_exact_match(authors, papers)
     else:
-        matches = author_paper_match(authors, papers, k)
+        matches = author_paper_match(authors, papers)
     last = clean.groupBy("first_author").agg(F.max("year").alias("last_year"))
     return h_indices(matches).join(last, "first_author", "right").select(
         "first_author", F.coalesce("h_index", F.lit(0)).alias("h_index"), "h_crossing", "last_year")

@@ -13,11 +13,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.snapshots import staged
+
 # Fields of a feed line that the jobs read, by position; the others only count.
 READ_FIELDS = {0: "res_id", 3: "m_detail_url", 4: "city_name", 5: "area_name", 6: "business_circle_name", 7: "residential_name",
                8: "property_address", 9: "house_type", 11: "orientation", 14: "price", 16: "rent_type", 22: "datestr"}
@@ -73,11 +76,12 @@ def ingest(feed: DataFrame) -> Ingest:
     return Ingest(accepted, rejected)
 
 
-def store(spark: SparkSession, accepted: DataFrame, path: str, existing: DataFrame | None = None) -> DataFrame:
+def store(spark: SparkSession, accepted: DataFrame, path: str, existing: DataFrame | None = None,
+          add_to_index: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Append listings partitioned by city and kind; a res_id already present in
     its partition is a conflict and is returned, not overwritten. Of listings that
     share a res_id within the feed the first by its fields is stored, the others
-    are conflicts too."""
+    are conflicts too. ``add_to_index`` gets the listings that were stored."""
     keys = ["city_code", "kind", "res_id"]
     order = Window.partitionBy(*keys).orderBy(*accepted.columns)
     numbered = accepted.withColumn("_place", F.row_number().over(order))
@@ -87,7 +91,10 @@ def store(spark: SparkSession, accepted: DataFrame, path: str, existing: DataFra
         present = existing.select(*keys)
         conflicts = conflicts.unionByName(fresh.join(present, keys, "left_semi"))
         fresh = fresh.join(present, keys, "left_anti")
-    fresh.write.mode("append").partitionBy("city_code", "kind").parquet(path)
+    with staged(fresh) as ready:
+        ready.write.mode("append").partitionBy("city_code", "kind").parquet(path)
+        if add_to_index:
+            add_to_index(ready)
     return conflicts
 
 
@@ -110,6 +117,17 @@ def _equals(token: str):
     return lambda x: x == F.lit(token)
 
 
+def rarity(n_docs: int, n_with: int) -> float:
+    """A token's weight: how few of the listings have it (BM25's idf)."""
+    return math.log(1 + (n_docs - n_with + 0.5) / (n_with + 0.5))
+
+
+def token_score(idf: float, tf: Column, length: Column, mean_length: float) -> Column:
+    """What ``tf`` occurrences of a token in a field of ``length`` tokens add to the score."""
+    norm = (1 - B + B * length / F.lit(mean_length)) if mean_length else F.lit(1 - B)
+    return F.lit(idf) * tf * (K1 + 1) / (tf + F.lit(K1) * norm)
+
+
 def search(listings: DataFrame, city: str, kind: str, min_price, must: dict[str, str],
            must_not: dict[str, str] | None = None, k: int = 100) -> DataFrame:
     """Top ``k`` listings of one city and kind above ``min_price`` that match every
@@ -138,14 +156,14 @@ def search(listings: DataFrame, city: str, kind: str, min_price, must: dict[str,
             kept = kept.where(~F.arrays_overlap(F.col(f"_t_{f}"), F.array(*[F.lit(t) for t in nt])))
     score = F.lit(0.0)
     for f in must:
-        avgdl = stats[f"avgdl_{f}"] or 0.0
-        dl = F.size(f"_t_{f}")
         for i, t in enumerate(qt[f]):
-            n_t = stats[f"n_{f}_{i}"]
-            idf = math.log(1 + (n_docs - n_t + 0.5) / (n_t + 0.5))
-            tf = F.size(F.filter(f"_t_{f}", _equals(t)))
-            norm = (1 - B + B * dl / F.lit(avgdl)) if avgdl else F.lit(1 - B)
-            score = score + F.lit(idf) * tf * (K1 + 1) / (tf + F.lit(K1) * norm)
-    top = kept.select("res_id", score.alias("score")).orderBy(F.col("score").desc(), F.col("res_id")).limit(k)
+            score = score + token_score(rarity(n_docs, stats[f"n_{f}_{i}"]), F.size(F.filter(f"_t_{f}", _equals(t))), F.size(f"_t_{f}"),
+                                        stats[f"avgdl_{f}"] or 0.0)
+    return ranked(kept.select("res_id", score.alias("score")), k)
+
+
+def ranked(scored: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of ``res_id`` and ``score`` with their rank; ties go to the smaller res_id."""
+    top = scored.orderBy(F.col("score").desc(), F.col("res_id")).limit(k)
     w = Window.orderBy(F.col("score").desc(), F.col("res_id"))
     return top.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -40,14 +40,18 @@ def test_h_index_examples(spark, cits, h, cross):
     assert (r.h_index, r.h_crossing) == (h, cross)
 
 
-def test_blocked_join_equals_plain(spark):
+MATCHES = [citations.author_paper_match, citations.blocked_match]
+
+
+@pytest.mark.parametrize("match", MATCHES)
+def test_match_equals_plain(spark, match):
     from pyspark.sql import functions as F
     # Invented names; short ones take the small-length path, '%' and '_' are literal.
     c1s = ["[Li, XY; Wu, A] Univ", "[Li, X] Inst", "[Al_%, B] Lab", "[Wu, A] Co", "[Q] Z", "[] empty"]
     papers = spark.createDataFrame([(c, i) for i, c in enumerate(c1s)], "c1 string, citations int")
     authors = spark.createDataFrame([("Li, X",), ("Wu, A",), ("Al_%, B",), ("Q",), ("",), ("Li, XY",)],
                                     "first_author string")
-    got = sorted((r.first_author, r.citations) for r in citations.author_paper_match(authors, papers).collect())
+    got = sorted((r.first_author, r.citations) for r in match(authors, papers).collect())
     plain = sorted((r.first_author, r.citations) for r in
                    authors.crossJoin(papers).where(F.col("c1").contains(F.col("first_author"))).collect())
     assert got == plain and len(got) > 6
@@ -61,10 +65,21 @@ text = st.text(alphabet="ab ,;[]%_", max_size=12)
 
 @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(text, min_size=1, max_size=6), st.lists(text, min_size=1, max_size=5))
-def test_blocked_join_property(spark, c1s, names):
+def test_match_property(spark, c1s, names):
     from pyspark.sql import functions as F
     papers = spark.createDataFrame([(c, i) for i, c in enumerate(c1s)], "c1 string, citations int")
     authors = spark.createDataFrame([(n,) for n in names], "first_author string")
-    got = sorted((r.first_author, r.citations) for r in citations.author_paper_match(authors, papers, k=3).collect())
     want = sorted((n, i) for n in set(names) for i, c in enumerate(c1s) if n in c)
-    assert got == want
+    for found in (citations.author_paper_match(authors, papers), citations.blocked_match(authors, papers, k=3)):
+        assert sorted((r.first_author, r.citations) for r in found.collect()) == want
+
+
+def test_addresses_are_not_shuffled(spark, small_dir):
+    plan = citations.author_paper_match_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
+def test_too_many_names_take_the_join(spark, small_dir, monkeypatch):
+    few = citations.author_impact_job(spark, small_dir).collect()
+    monkeypatch.setattr("ledgerflow.operators.patterns.MOST_PATTERNS", 10)
+    assert sorted(citations.author_impact_job(spark, small_dir).collect()) == sorted(few)
