@@ -16,6 +16,7 @@ cheap and no side has to fit in memory.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +26,16 @@ from ledgerflow.functions.periods import as_date_col, expiry_bucket
 from ledgerflow.functions.scoring import AWARD, DEDUCTION, entry_id, entry_type
 from ledgerflow.functions.text import keep_han, strip_han
 from ledgerflow.operators.joins import bounded_broadcast
-from ledgerflow.sources.snapshots import read_snapshot, staged
+from ledgerflow.session import ensure_checkpoint_dir
+from ledgerflow.sources.buckets import read_buckets, write_buckets
+from ledgerflow.sources.snapshots import read_or_build, read_snapshot, staged, write_snapshot
 from ledgerflow.sources.tables import read_table
 
 CLEAR_TYPES = ("1", "2")  # unpaid loan interest, overdue loan
 SUCCESS = "0"
 REVERSED = "2"  # job_log result for a job whose awards were reversed
 COUNTED = (SUCCESS, REVERSED)  # a reversed job's awards count, and so do the entries that take them back
+BALANCE_KEY = ["cust_no", "validity"]
 BALANCE_COLUMNS = ["cust_no", "validity", "cust_name", "points_val"]
 LEDGER_COLUMNS = ["sys_serial_no", "occur_date", "occur_time", "points_type", "cust_no", "points_val", "status",
                   "timestamp", "remark", "bak2", "validity"]
@@ -189,6 +193,26 @@ def merge_balances(balances: DataFrame, deltas: DataFrame, names_from_deltas: bo
         pick["n"].alias("cust_name"), F.sum("points_val").alias("points_val"))
 
 
+def merge_by_key(balances: DataFrame, deltas: DataFrame, names_from_deltas: bool = True) -> DataFrame:
+    """:func:`merge_balances` for a normalised balance table, as a join on its key.
+
+    Balances from :func:`read_balances` stay where they are, however many deltas
+    there are: only the deltas are shuffled, to the buckets that they belong to.
+    """
+    # One posting often has one validity for all. Taken as a maximum it stays a column to Spark, and so a part of the join's key.
+    new = deltas.groupBy(tcust().alias("cust_no"), F.col("validity").alias("_validity")).agg(F.max("validity").alias("validity"), F.struct(
+        F.array_max(F.collect_list(F.struct("cust_name")))["cust_name"].alias("name"), F.sum("points_val").alias("points")).alias("_delta"))
+    name = F.when(F.col("_delta").isNotNull() & (F.lit(names_from_deltas) | F.col("points_val").isNull()), F.col("_delta.name")) \
+        .otherwise(F.col("cust_name"))
+    points = F.coalesce("points_val", F.lit(0)) + F.coalesce("_delta.points", F.lit(0))
+    return balances.join(new, BALANCE_KEY, "full").select(*BALANCE_KEY, name.alias("cust_name"), points.alias("points_val"))
+
+
+def read_balances(spark: SparkSession, path: str, buckets: int) -> DataFrame:
+    """Balances that :func:`commit_posting` wrote in ``buckets`` buckets."""
+    return read_buckets(spark, path, BALANCE_KEY, buckets)
+
+
 def merge_small_deltas(balances: DataFrame, deltas: DataFrame, names_from_deltas: bool = True,
                        max_keys: int = 2_000_000) -> DataFrame:
     """:func:`merge_balances` for a normalised balance table (one row per trimmed
@@ -197,11 +221,11 @@ def merge_small_deltas(balances: DataFrame, deltas: DataFrame, names_from_deltas
     The delta keys are broadcast (after a size check): balance rows without a
     delta pass through untouched and the few rows with one are merged with the
     deltas, so the balance table is scanned but never shuffled. Too many delta
-    keys fall back to the one-aggregate merge.
+    keys fall back to :func:`merge_by_key`.
     """
     keys = deltas.select(tcust().alias("cust_no"), "validity").distinct()
     if keys.limit(max_keys + 1).count() > max_keys:
-        return merge_balances(balances, deltas, names_from_deltas)
+        return merge_by_key(balances, deltas, names_from_deltas)
     keys = F.broadcast(keys)
     b = balances.select(tcust().alias("cust_no"), "validity", "cust_name", "points_val")
     touched = b.join(keys, ["cust_no", "validity"], "left_semi")
@@ -307,10 +331,12 @@ def applied_jobs(spark: SparkSession, balances_path: str) -> DataFrame | None:
     return read_snapshot(spark, f"{balances_path}-jobs")
 
 
-def commit_posting(posting: Posting, ledger_path: str, balances_path: str) -> None:
+def commit_posting(posting: Posting, ledger_path: str, balances_path: str, buckets: int | None = None) -> None:
     """Write a posting: ledger entries and clearing entries first (append), then
     the record of the jobs in the new balances, then the balance snapshot to
-    ``balances_path``, which must be a new location.
+    ``balances_path``, which must be a new location. With ``buckets`` the snapshot is
+    stored in so many buckets, and :func:`read_balances` gives balances that the
+    next posting merges in place.
 
     Entries that an earlier, stopped commit has written are not written again. A batch
     posted once more onto its own balances, with their :func:`applied_jobs`, changes nothing."""
@@ -318,7 +344,10 @@ def commit_posting(posting: Posting, ledger_path: str, balances_path: str) -> No
     append_once(posting.clearing_entries, ledger_path)
     if posting.jobs is not None:
         posting.jobs.write.mode("overwrite").parquet(f"{balances_path}-jobs")
-    posting.balances.write.mode("errorifexists").parquet(balances_path)
+    if buckets:
+        write_buckets(posting.balances, balances_path, BALANCE_KEY, buckets)
+    else:
+        posting.balances.write.mode("errorifexists").parquet(balances_path)
 
 
 # --------------------------------------------------------------------------- reversal
@@ -459,6 +488,13 @@ def merge_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_balances(read_table(spark, tables_dir, "point_account"), deltas).select(*BALANCE_COLUMNS)
 
 
+def merge_stored_balances_job(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """The merge of :func:`merge_balances_job`, onto balances that are stored in buckets first."""
+    stored = write_buckets(normalise_balances(read_table(spark, tables_dir, "point_account")),
+                           f"{ensure_checkpoint_dir(spark).rstrip('/')}/balances-{uuid.uuid4().hex}", BALANCE_KEY, buckets)
+    return merge_by_key(stored, ledger_deltas(read_table(spark, tables_dir, "point_detail"), read_table(spark, tables_dir, "cust_info")))
+
+
 def clamp_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     bal = read_table(spark, tables_dir, "point_account").select(*BALANCE_COLUMNS)
     return clamp_balances(bal, "clamp")[0]
@@ -647,7 +683,6 @@ def identity_map_snapshot(spark: SparkSession, path: str, account_links: DataFra
                           customer_links: DataFrame, rebuild: bool = True) -> DataFrame:
     """Keep the identity map as a snapshot: replace it (``rebuild``), or read it
     back and build it only when it does not exist."""
-    from ledgerflow.sources.snapshots import read_or_build, write_snapshot
     if rebuild:
         write_snapshot(identity_map(account_links, customer_links), path)
     return read_or_build(spark, path, lambda: identity_map(account_links, customer_links))

@@ -17,6 +17,7 @@ def con(sf_dir):
     (ledger.exclusion_counts_job, ledger.EXCLUSION_COUNTS_SQL),
     (ledger.discard_failed_entries_job, ledger.DISCARD_FAILED_ENTRIES_SQL),
     (ledger.merge_balances_job, ledger.MERGE_BALANCES_SQL),
+    (ledger.merge_stored_balances_job, ledger.MERGE_BALANCES_SQL),
     (ledger.clamp_balances_job, ledger.CLAMP_BALANCES_SQL),
     (ledger.clear_blacklisted_job, ledger.CLEAR_BLACKLISTED_SQL),
     (ledger.balance_reconciliation_job, ledger.BALANCE_RECONCILIATION_SQL),
@@ -106,3 +107,22 @@ def test_small_delta_merge_equals_full_merge(spark, sf_dir):
     full = rows_of(ledger.merge_balances(bal, deltas).select(*ledger.BALANCE_COLUMNS))
     small = rows_of(ledger.merge_small_deltas(bal, deltas))
     assert full == small
+
+
+def test_stored_balances_are_merged_and_written_in_place(spark, scratch):
+    """Ten thousand customers, three postings: balances are never shuffled, and each bucket stays one file."""
+    balances = spark.createDataFrame([], BAL)
+    awards = spark.range(10_000).select(F.concat(F.lit("c"), "id").alias("cust_no"), F.lit(2).cast("long").alias("points_val"))
+    for run in range(3):
+        staged = awards.withColumn("sys_serial_no", F.concat(F.lit(f"{run}-"), "cust_no"))
+        deltas = staged.withColumns({"validity": F.lit("20201231"), "cust_name": F.lit(None).cast("string")})
+        merged = ledger.merge_by_key(balances, deltas)
+        if run:
+            plan = merged._jdf.queryExecution().executedPlan().toString()
+            above = plan[:plan.index("FileScan")]
+            assert "Bucketed: true" in plan and "Exchange" not in above[above.rindex("Join"):]
+        posting = ledger.Posting(merged, staged.limit(0), staged.limit(0))
+        ledger.commit_posting(posting, f"{scratch}/ledger{run}", f"{scratch}/balances{run}", buckets=8)
+        balances = ledger.read_balances(spark.newSession(), f"{scratch}/balances{run}", 8)
+        assert len(balances.inputFiles()) == 8 or not run
+    assert {tuple(r) for r in balances.groupBy("points_val").count().collect()} == {(6, 10_000)}
