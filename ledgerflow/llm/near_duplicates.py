@@ -184,8 +184,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
     ids = tiles.select("id").distinct()
     met = checkpointed(first.select("id", "doc_id", "text_hash", "n", "bits").join(ids, "id"))
     marks = met.select("id", "n", "bits")
-    sets = checkpointed(texts.join(met.select("id", "doc_id", "text_hash"), ["doc_id", "text_hash"])
-                        .groupBy("id").agg(F.min("text").alias("text")).mapInArrow(_sets, "id long, grams binary"))
+    # Grouped by the join's own keys, so texts are shuffled once.
+    sets = checkpointed(texts.join(met.select("id", "doc_id", "text_hash"), ["doc_id", "text_hash"]).groupBy("doc_id", "text_hash")
+                        .agg(F.min("id").alias("id"), F.min("text").alias("text")).select("id", "text").mapInArrow(_sets, "id long, grams binary"))
 
     def grouped(found: DataFrame | None) -> DataFrame:
         if found is None:
