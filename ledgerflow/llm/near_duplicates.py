@@ -86,9 +86,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = pa.FixedSizeListArray.from_arrays(pa.array(tiles.view(np.int64).ravel()), BUCKETS).cast(pa.list_(pa.int64()))
             parts = pa.StructArray.from_arrays([pa.array(x) for x in np.ascontiguousarray(bits).view(np.int64).T.copy()], PARTS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(part.first, part.rows), batch.column(2).slice(part.first, part.rows), pa.array(n.astype(np.int64)),
-                 pa.array(prints[:, 0].view(np.int64)), pa.array(prints[:, 1].view(np.int64)), lists, parts],
-                ["doc_id", "text_hash", "n", "print_1", "print_2", "tiles", "bits"])
+                [batch.column(0).slice(part.first, part.rows), pa.array(n.astype(np.int64)), pa.array(prints[:, 0].view(np.int64)),
+                 pa.array(prints[:, 1].view(np.int64)), lists, parts], ["doc_id", "n", "print_1", "print_2", "tiles", "bits"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,35 +157,30 @@ def _tile_pairs(members: DataFrame, marks: DataFrame) -> DataFrame:
         .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
 
 
-def _text_hash(text: str = "text") -> Column:
-    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-
-
-def _grouped(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n`` and ``component`` of each row; its number is NULL for texts linked with nothing.
+def group_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs``.
 
-    ``component_id`` is the smallest ``doc_id`` of the component. Distinct sets have
-    numbers of their own, so an id that is repeated with different texts links nothing.
+    Texts are linked if their sets of five-word n-grams have at least 80 % in
+    common; a component is named by its smallest ``doc_id``. Empty and NULL texts
+    are linked with nothing. Repeated rows are answered each; rows without an id
+    take no part and name no component. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _text_hash().alias("text_hash"))
-    signed = checkpointed(texts.mapInArrow(_signatures, "doc_id long, text_hash long, n long, print_1 long, print_2 long, "
-                                           "tiles array<long>, bits struct<" + ",".join(f"{p}:long" for p in PARTS) + ">"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = checkpointed(texts.mapInArrow(
+        _signatures, "doc_id long, n long, print_1 long, print_2 long, tiles array<long>, bits struct<" + ",".join(f"{p}:long" for p in PARTS) + ">"))
     same = ["print_1", "print_2", "n"]
-    sets_of = checkpointed(signed.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
-                           .withColumn("id", F.monotonically_increasing_id()))
-    first = signed.join(sets_of, ["doc_id", *same]).dropDuplicates(["id"])
-    rows = first.select("id", "n", F.explode("tiles").alias("tile"))
+    sets_of = signed.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"))
+    first = signed.join(sets_of.select(F.col("id").alias("doc_id"), *same), ["doc_id", *same]).dropDuplicates(["doc_id"])
+    rows = first.select(F.col("doc_id").alias("id"), "n", F.explode("tiles").alias("tile"))
     shared = rows.groupBy("tile").count().where("count > 1").select("tile")
     band = F.floor(F.log("n") / float(np.log(100 / PERCENT))).cast("int")
     tiles = checkpointed(rows.join(shared, "tile").select(
         "id", "n", "tile", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest")))).alias("at"))
         .select("id", "n", "tile", "at.*"))
     ids = tiles.select("id").distinct()
-    met = checkpointed(first.select("id", "doc_id", "text_hash", "n", "bits").join(ids, "id"))
-    marks = met.select("id", "n", "bits")
-    # Grouped by the join's own keys, so texts are shuffled once.
-    sets = checkpointed(texts.join(met.select("id", "doc_id", "text_hash"), ["doc_id", "text_hash"]).groupBy("doc_id", "text_hash")
-                        .agg(F.min("id").alias("id"), F.min("text").alias("text")).select("id", "text").mapInArrow(_sets, "id long, grams binary"))
+    marks = checkpointed(first.select(F.col("doc_id").alias("id"), "n", "bits").join(ids, "id"))
+    # An id that is repeated with different texts stands for the first of them.
+    sets = checkpointed(texts.withColumnRenamed("doc_id", "id").join(ids, "id").groupBy("id").agg(F.min("text").alias("text")).mapInArrow(_sets, "id long, grams binary"))
 
     def grouped(found: DataFrame | None) -> DataFrame:
         if found is None:
@@ -200,21 +194,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
         new = checkpointed(_linked(pairs, sets))
         links = new if found is None else new.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b")))
         found = components(links)
-    classes = sets_of.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    names = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = classes.join(names, "component").select(*same, "component", "component_id")
-    return signed.select("doc_id", "text_hash", *same).join(classes, same, "left").select("doc_id", "text_hash", "n", "component", "component_id")
-
-
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs``.
-
-    Texts are linked if their sets of five-word n-grams have at least 80 % in
-    common; a component is named by its smallest ``doc_id``. Empty and NULL texts
-    are linked with nothing. Repeated rows are answered each; rows without an id
-    name no component. Other columns are ignored.
-    """
-    return _grouped(docs).select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    classes = sets_of.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
+    return signed.select("doc_id", *same).join(classes, same, "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
@@ -224,13 +206,15 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
     judged each by its text. Empty and NULL texts have no duplicates under other
     ids. Rows without an id stay. Columns of any name are kept.
     """
-    grouped = _grouped(docs.where("doc_id is not null"))
-    first = grouped.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
-    kept = first.unionByName(grouped.where("component is null").select("doc_id", "text_hash").distinct())
-    rows = docs.where("doc_id is not null").select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _text_hash().alias("text_hash"))
-    one = Window.partitionBy("doc_id", "text_hash").orderBy(F.xxhash64("row"))
-    named = rows.join(kept, ["doc_id", "text_hash"]).withColumn("place", F.row_number().over(one)).where("place = 1").select("row.*")
-    return named.unionByName(docs.where("doc_id is null"))
+    # A number for each distinct pair of id and text takes the place of ids, which may repeat.
+    number = F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")))
+    named = docs.where("doc_id is not null")
+    rows = named.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), number.alias("number"))
+    groups = group_near_duplicates(named.select(number.alias("doc_id"), "text")).select(F.col("doc_id").alias("number"), "component_id").distinct()
+    first = rows.select("doc_id", "number").join(groups, "number").groupBy("component_id").agg(F.min(F.struct("doc_id", "number")).alias("first"))
+    one = Window.partitionBy("number").orderBy(F.xxhash64("row"))
+    kept = rows.join(first.select("first.number"), "number").withColumn("place", F.row_number().over(one)).where("place = 1").select("row.*")
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
