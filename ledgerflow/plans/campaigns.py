@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import (CYCLES, TUESDAY, as_date_col, due_cycles, expiry_bucket,
@@ -28,6 +29,7 @@ from ledgerflow.functions.scoring import entry_id, entry_type
 from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.plans import ledger as ledger_ops
 from ledgerflow.plans import rules as rule_ops
+from ledgerflow.session import ensure_checkpoint_dir
 from ledgerflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -222,6 +224,19 @@ def _empty_entries(spark: SparkSession) -> DataFrame:
                                      "points_type string, validity string")
 
 
+def write_awards(facts: DataFrame, rule: rule_ops.Rule, run_date, black_list: DataFrame, path: str,
+                 mode: str = "float") -> dict[str, int]:
+    """Write one rule's awards to ``path``, a new location, and return how many rows its table
+    held before and after the blacklisted customers were left out.
+
+    Both numbers come from the scan that the awards need anyway. They cover the whole
+    table, so the rule's period no longer limits what is read."""
+    counts = Observation()
+    kept = ledger_ops.without_blacklisted(facts, black_list, counts)
+    rule_ops.award(kept, rule, run_date, None, mode=mode).write.mode("errorifexists").parquet(path)
+    return counts.get
+
+
 @dataclass
 class CampaignResult:
     job_rows: DataFrame        # one job-log row per attempted rule
@@ -518,8 +533,29 @@ def recalculate_awards_job(spark: SparkSession, tables_dir: str, rule_id: str =
                               read_table(spark, tables_dir, "job_log"), mode)
 
 
+def counted_awards_job(spark: SparkSession, tables_dir: str, rule_id: str = "PR2002", special_flag: int = 0,
+                       run_date: str = "2017-04-11") -> DataFrame:
+    """One run of the weekly average-amount rule in figures: transactions before and after the
+    exclusion of blacklisted customers, and the customers and points awarded."""
+    found = rule_ops.load_rules(read_table(spark, tables_dir, "point_rule"), read_table(spark, tables_dir, "point_prop"),
+                                keys=[(rule_id, special_flag)])
+    path = f"{ensure_checkpoint_dir(spark)}/awards-{uuid.uuid4().hex}"
+    if not found:
+        return spark.createDataFrame([], "rows_before bigint, rows_after bigint, customers bigint, points bigint")
+    counts = write_awards(read_table(spark, tables_dir, found[0].source or "deposit_flow"), found[0], run_date,
+                          read_table(spark, tables_dir, "black_list"), path)
+    return spark.read.parquet(path).agg(
+        F.lit(counts["rows_before"]).cast("bigint").alias("rows_before"), F.lit(counts["rows_after"]).cast("bigint").alias("rows_after"),
+        F.count_distinct("cust_no").alias("customers"), F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
+
+
 # --------------------------------------------------------------------------- SQL statements the tests compare with
 
+COUNTED_AWARDS_SQL = f"""
+SELECT e.rows_before, e.rows_after, count(DISTINCT a.cust_no) AS customers, CAST(coalesce(sum(a.points), 0) AS BIGINT) AS points
+FROM ({ledger_ops.EXCLUSION_COUNTS_SQL}) e LEFT JOIN ({rule_ops.AWARD_PER_CUSTOMER_SQL}) a ON true GROUP BY ALL
+"""
+
 PERIOD_BOUNDS_SQL = """
 WITH d AS (SELECT DISTINCT strptime(data_date, '%Y%m%d')::DATE AS r FROM job_log),
 c AS (SELECT unnest(['1','2','3','4','5','6']) AS cycle)

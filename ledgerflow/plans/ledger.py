@@ -19,7 +19,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import as_date_col, expiry_bucket
@@ -104,6 +104,19 @@ def exclusion_counts(facts: DataFrame, black_list: DataFrame) -> DataFrame:
                       F.count_if(F.col("_hit").isNull()).alias("rows_after"))
 
 
+def without_blacklisted(rows: DataFrame, black_list: DataFrame, counts: Observation | None = None) -> DataFrame:
+    """``rows`` of customers that are not on the blacklist.
+
+    ``counts`` receives ``rows_before`` and ``rows_after`` from the job that reads the
+    result, so the numbers of :func:`exclusion_counts` take no scan of their own."""
+    keys = bounded_broadcast(blacklisted_keys(black_list).select(F.col("cust_no").alias("_listed")))
+    if counts is None:
+        return rows.join(keys, tcust() == F.col("_listed"), "left_anti")
+    return rows.join(keys, tcust() == F.col("_listed"), "left") \
+        .observe(counts, F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("_listed").isNull()).alias("rows_after")) \
+        .where(F.col("_listed").isNull()).drop("_listed")
+
+
 def counted_jobs(job_log: DataFrame) -> DataFrame:
     """Ids of the jobs whose entries count in customers' points."""
     return job_log.where(F.col("result").isin(*COUNTED)).select("job_id").distinct()
@@ -363,15 +376,15 @@ class Reversal:
 def reverse_entries(selected: DataFrame, ledger: DataFrame, balances: DataFrame, black_list: DataFrame,
                     tag: str, validity: str | None = None,
                     cust_info: DataFrame | None = None, normalised: bool = False,
-                    jobs: DataFrame | None = None) -> Reversal:
+                    jobs: DataFrame | None = None, counts: Observation | None = None) -> Reversal:
     """Reverse the selected ledger entries once each, except for blacklisted
     customers, post the reversals, and clamp every negative balance to zero with
     an adjustment entry. ``tag`` is the id of the reversal's own job, a new one for
     each run. ``jobs`` (``job_id``) are the jobs to mark reversed, such as
     :func:`jobs_of_date` finds; by default those with selected entries, which leaves
-    out jobs that posted nothing."""
-    sel = selected.join(bounded_broadcast(blacklisted_keys(black_list)).withColumnRenamed("cust_no", "_ck"),
-                        tcust() == F.col("_ck"), "left_anti")
+    out jobs that posted nothing. ``counts`` receives the number of selected entries
+    before and after the exclusion, see :func:`without_blacklisted`."""
+    sel = without_blacklisted(selected, black_list, counts)
     # A reversal's id follows from its entry's, so the ledger tells which entries are reversed already.
     sel = sel.withColumn("_reversal", entry_id(F.lit("reversal"), F.col("sys_serial_no")))
     sel = sel.join(ledger.select(F.col("sys_serial_no").alias("_reversal")), "_reversal", "left_anti")

@@ -21,6 +21,7 @@ def con(sf_dir):
     (campaigns.backfill_rule_source_job, campaigns.BACKFILL_RULE_SOURCE_SQL),
     (campaigns.pending_runs_job, campaigns.PENDING_RUNS_SQL),
     (campaigns.run_rules_job, campaigns.RUN_RULES_SQL),
+    (campaigns.counted_awards_job, campaigns.COUNTED_AWARDS_SQL),
 ])
 def test_matches_sql(spark, sf_dir, con, job, sql):
     assert_same(job(spark, sf_dir), con, sql)

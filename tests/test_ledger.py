@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import ledger
@@ -53,6 +54,18 @@ def test_reverse_example_and_idempotent(spark):
     assert again.entries.count() == 0
 
 
+def test_a_reversal_counts_what_it_leaves_out(spark, scratch):
+    bal = spark.createDataFrame([("1", "v", "n", 4)], BAL)
+    led = spark.createDataFrame([("e1", "1 ", 10, "J1", "v"), ("e2", "9", 5, "J1", "v"), ("e3", None, 1, "J1", "v"),
+                                 ("e4", "9", 5, "J2", "v")], LED)
+    bl = spark.createDataFrame([("9 ", None), ("9", "3"), (None, "3")], "cust_no string, black_type string")
+    counts = Observation()
+    rev = ledger.reverse_entries(ledger.select_job(led, "J1"), led, bal, bl, "undo", counts=counts)
+    rev.entries.write.parquet(f"{scratch}/entries")
+    assert counts.get == {"rows_before": 3, "rows_after": 2}
+    assert spark.read.parquet(f"{scratch}/entries").where("kind = 'reversal'").count() == 2
+
+
 def test_neighbouring_job_ids_do_not_match(spark):
     led = spark.createDataFrame([("e1", "1", 1, "20170101000000100001", "v"),
                                  ("e2", "1", 1, "20170101000000100002", "v")], LED)
