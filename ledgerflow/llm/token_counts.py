@@ -9,7 +9,6 @@ A batch is known by its id: committing it again changes nothing.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.tokens import default_tokenizer, word_tokens
 from ledgerflow.llm.words import slices
-from ledgerflow.session import ensure_checkpoint_dir
 
 KEYS = ["source", "lang", "tokenizer"]
 MEASURES = ["documents", "tokens"]
@@ -89,11 +87,3 @@ def totals(spark: SparkSession, rollup: str, batches: list[str]) -> DataFrame:
     paths = [f"{rollup}/batch={b}" for b in batches if committed(spark, rollup, b)]
     rows = spark.read.schema(_BATCH).parquet(*paths) if paths else spark.createDataFrame([], _BATCH)
     return _summed(rows).where("documents != 0 or tokens != 0")
-
-
-def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token totals of all documents, committed as the first batch of a new rollup."""
-    rollup = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-counts-{uuid.uuid4().hex}"
-    counted = count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    commit_batch(rollup, "load", signed_changes(None, counted))
-    return totals(spark, rollup, ["load"])
