@@ -36,6 +36,15 @@ def _side_by_side(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, count:
     return out
 
 
+def turned_away(vectors: np.ndarray, least: float, rng: np.random.Generator) -> np.ndarray:
+    """Unit vectors, each turned in a random direction until it is only just similar enough to what it was."""
+    away = rng.normal(size=vectors.shape)
+    away -= (away * vectors).sum(1, keepdims=True) * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    cosine = min(1.0, least + 0.005)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * away
+
+
 class SmallWorld:
     """A graph over ``vectors`` (unit length, one a row); ``layers`` hold each vector's links, lowest first."""
 
@@ -158,11 +167,7 @@ class SmallWorld:
         """
         rng = np.random.default_rng(seed)
         own = self.vectors[rng.integers(0, len(self.vectors), PROBES)].astype(float)
-        away = rng.normal(size=own.shape)
-        away -= (away * own).sum(1, keepdims=True) * own
-        away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-        cosine = min(1.0, least + 0.005)
-        probes = (cosine * own + np.sqrt(1 - cosine**2) * away).astype(np.float32)
+        probes = turned_away(own, least, rng).astype(np.float32)
         true = int((probes @ self.vectors.T >= least - 1e-5).sum())
         beam = 16
         while beam < len(self.vectors) and sum(len(rows) for rows, _ in self.near(probes, least, beam)) < RECALL * true:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerflow.llm import embedding_duplicates
-from ledgerflow.llm.small_world import SmallWorld
+from ledgerflow.llm.small_world import SmallWorld, turned_away
 
 
 def vectors():
@@ -39,6 +39,22 @@ def test_links_and_groups_equal_all_pairs(spark, monkeypatch, shard_vectors):
     assert all(found[i][0] <= want[i][0] for i in want)
 
 
+def test_vectors_visit_few_cells_and_near_ones_meet():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = turned_away(x[:2000], 0.9, rng)
+    shares = []
+    for count in (20, 80):
+        centres = embedding_duplicates.fit_centres(x, count, 0.9)
+        visits = [s >= s.max(1, keepdims=True) - centres.margin for s in map(centres.scores, (x[:2000], near))]
+        homes = [centres.scores(v).argmax(1) for v in (x[:2000], near)]
+        row = np.arange(2000)
+        assert (visits[0][row, homes[1]] | visits[1][row, homes[0]]).mean() >= 0.99
+        shares.append(visits[0].mean())
+    assert shares[1] < 0.6 * shares[0] < 0.2
+
+
 def test_audit_widens_the_beam_until_probes_are_found():
     x = np.random.default_rng(4).normal(size=(3000, 128))
     graph = SmallWorld(x / np.linalg.norm(x, axis=1, keepdims=True))
