@@ -17,6 +17,8 @@ from ledgerflow.plans.ledger import discard_failed_entries, tcust
 from ledgerflow.sources.tables import read_table
 
 STREAK = ["source_table", "continue_key", "cust_pk"]
+#: Rows of the source tables for each task that merges runs.
+TASK_ROWS = 500_000
 DEPOSIT_CODES = ("D001", "D002")
 
 
@@ -37,15 +39,22 @@ def periods(events: DataFrame, day: Column, source_table: str, what: str, period
     """Runs of one period each, for the events of ``cust_no``; events without a readable day don't count."""
     number = PERIODS[period](day)
     return events.select(F.lit(source_table).alias("source_table"), F.lit(f"{what}_{period}").alias("continue_key"), tcust().alias("cust_pk"),
-                         number.alias("first"), number.alias("last")).where("first is not null and cust_pk is not null").distinct()
+                         number.alias("first"), number.alias("last")).where("first is not null and cust_pk is not null")
 
 
-def merge_runs(runs: DataFrame, more: DataFrame) -> DataFrame:
-    """The runs of both tables, those that overlap or adjoin as one. Merging the same runs again changes nothing."""
+def merge_runs(runs: DataFrame, more: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The runs of both tables, those that overlap or adjoin as one. Merging the same runs again changes nothing.
+
+    With ``partitions`` the runs are sorted in so many tasks. Spark alone goes by their
+    size when compressed, a small part of what they take when sorted.
+    """
     in_order = Window.partitionBy(*STREAK).orderBy("first", "last")
     so_far = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("first") > so_far + 1, F.lit(True)).cast("int")
-    return runs.unionByName(more).withColumn("_apart", apart).withColumn("_run", F.sum("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0))) \
+    both = runs.unionByName(more)
+    if partitions:
+        both = both.repartition(partitions, *STREAK)
+    return both.distinct().withColumn("_apart", apart).withColumn("_run", F.sum("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0))) \
         .groupBy(*STREAK, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
 
 
@@ -75,9 +84,10 @@ def update_streaks_job(spark: SparkSession, tables_dir: str, as_of: str = "2018-
     jobs = read_table(spark, tables_dir, "job_log")
     old = F.coalesce(F.col("load_ts") < F.lit(loaded_until).cast("timestamp_ntz"), F.lit(True))
     posted = F.coalesce(F.col("occur_date") < loaded_until.replace("-", ""), F.lit(True))
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(flow.count() + entries.count()) // TASK_ROWS))
     stored = merge_runs(streak_events(flow.where(old), entries.where(posted), jobs).limit(0),
-                        streak_events(flow.where(old), entries.where(posted), jobs))
-    return current_streaks(merge_runs(stored, streak_events(flow.where(~old), entries.where(~posted), jobs)), as_of)
+                        streak_events(flow.where(old), entries.where(posted), jobs), partitions)
+    return current_streaks(merge_runs(stored, streak_events(flow.where(~old), entries.where(~posted), jobs), partitions), as_of)
 
 
 UPDATE_STREAKS_SQL = """

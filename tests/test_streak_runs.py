@@ -35,3 +35,9 @@ def test_batches_of_any_order_give_the_same_runs(spark):
     for start in (40, 0, 20, 0):  # late rows, and one batch twice
         runs = streak_runs.merge_runs(runs, events(spark, days[start:start + 20]))
     assert sorted(runs.collect()) == sorted(whole.collect())
+
+
+def test_runs_are_sorted_in_the_given_number_of_tasks(spark):
+    days = [(str(i), dt.date(2017, 1, 1)) for i in range(200)]
+    runs = streak_runs.merge_runs(events(spark, days).limit(0), events(spark, days), partitions=13)
+    assert runs.rdd.getNumPartitions() == 13 and runs.count() == 400
