@@ -33,7 +33,8 @@ PARTS = [f"p{i}" for i in range(BITS // 64)]
 #: Rounds in which a tile's texts meet one head before the groups left over meet in full.
 HEADS = 2
 
-_SLICE = {"size": 1 << 20, "most_rows": 4096}
+# A slice's bitmaps are counted in 8 bytes a bit, so 1024 rows take 8 MB.
+_SLICE = {"size": 1 << 18, "most_rows": 1024}
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, BUCKETS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
