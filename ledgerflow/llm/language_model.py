@@ -38,18 +38,40 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint1
 #: Where the common totals of each level begin; the last two are all contexts' sums and the number of known words.
 _PLACES = np.cumsum([0, *[1 << bits for bits in ENDINGS], 1, 1])
 
-_REQUEST = "block long, shard long, words binary, sizes binary, hashes binary, endings binary, counts binary"
-_PART = "shard long, part long, hashes binary, endings binary, customers binary, tables binary, common binary"
+_REQUEST = "block long, shard long, n_words long, n_pairs long, words binary, sizes binary, hashes binary, endings binary, counts binary"
+_PART = "shard long, part long, n long, hashes binary, endings binary, customers binary, tables binary, common binary"
 _TOTALS = "shard long, part long, customers binary, tables binary, common binary"
-_ANSWER = "block long, shard long, known binary, scores binary"
+_ANSWER = "block long, shard long, n_words long, n_pairs long, known binary, scores binary"
 
 
 def _packed(x: np.ndarray) -> bytes:
-    return pa.compress(x.tobytes(), "zstd", asbytes=True)
+    """Compressed with the first bytes of all numbers together, then the second ones and so on, which are more alike."""
+    return pa.compress(np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8).reshape(size, n).T.copy().view(kind).ravel()
+
+
+def _packed_steps(x: np.ndarray) -> bytes:
+    """For numbers that mostly ascend."""
+    return _packed(np.diff(x, prepend=x.dtype.type(0)))
+
+
+def _unpacked_steps(data: bytes, n: int, kind: type) -> np.ndarray:
+    return np.cumsum(_unpacked(data, n, kind), dtype=kind)
+
+
+def _zipped(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unzipped(table: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in table["rows"]])
 
 
 def _owner(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -61,7 +83,7 @@ class Block(NamedTuple):
     """Distinct words of some documents, the contexts of each, and which of these pairs each token is."""
 
     words: np.ndarray     # sorted hashes
-    contexts: np.ndarray  # each word as a context: 32 bits of its hash, then its last two characters; last a text's begin
+    contexts: np.ndarray  # sorted: each word's 32 bits of hash, then its last two characters; 0 for a text's begin
     pairs: np.ndarray     # word's index << 32 | context's index, sorted
     tokens: np.ndarray    # index of each token's pair
     rows: np.ndarray      # row of each token
@@ -86,16 +108,19 @@ def read_block(column: pa.ChunkedArray) -> Block:
         before += len(chunk)
     rows = np.concatenate(rows)
     distinct, first, word = np.unique(np.concatenate(tokens), return_index=True, return_inverse=True)
-    contexts = (distinct & np.uint64(0xFFFFFFFF)) << np.uint64(16) | np.concatenate(endings)[first]
-    previous = np.full(len(word), len(distinct))
-    previous[1:] = np.where(rows[1:] == rows[:-1], word[:-1], len(distinct))
+    contexts = np.append((distinct & np.uint64(0xFFFFFFFF)) << np.uint64(16) | np.concatenate(endings)[first], np.uint64(0))
+    order = np.argsort(contexts)
+    place = np.argsort(order)
+    previous = np.full(len(word), place[-1])
+    previous[1:] = np.where(rows[1:] == rows[:-1], place[word[:-1]], place[-1])
     pairs, own = np.unique(word << 32 | previous, return_inverse=True)
-    return Block(distinct, np.append(contexts, np.uint64(0)), pairs, own, rows)
+    return Block(distinct, contexts[order], pairs, own, rows)
 
 
 def _requester(shards: int) -> Callable:
     """What a block asks and teaches each shard: its words, their contexts and the counts in training texts."""
-    def request(table: pa.Table) -> pa.Table:
+    def request(zipped: pa.Table) -> pa.Table:
+        table = _unzipped(zipped)
         block = read_block(table["text"])
         learn = table["learn"].to_numpy()[block.rows]
         counts = np.bincount(block.tokens[learn], minlength=len(block.pairs)).astype(np.uint32)
@@ -110,8 +135,9 @@ def _requester(shards: int) -> Callable:
         def cut(x: np.ndarray, at: np.ndarray, form: Callable = _packed) -> list[bytes]:
             return [form(x[at[s]:at[s + 1]]) for s in used]
 
-        return pa.table({"block": np.full(len(used), table["block"][0].as_py()), "shard": used, "words": cut(block.words, cuts, np.ndarray.tobytes),
-                         "sizes": cut(sizes, cuts), "hashes": cut(hashes, pair_cuts, np.ndarray.tobytes), "endings": cut(endings, pair_cuts),
+        return pa.table({"block": np.full(len(used), zipped["block"][0].as_py()), "shard": used,
+                         "n_words": np.diff(cuts)[used], "n_pairs": np.diff(pair_cuts)[used], "words": cut(block.words, cuts, _packed_steps),
+                         "sizes": cut(sizes, cuts), "hashes": cut(hashes, pair_cuts, _packed_steps), "endings": cut(endings, pair_cuts),
                          "counts": cut(counts, pair_cuts)})
     return request
 
@@ -131,10 +157,10 @@ class Shard(NamedTuple):
 
 def _read_shard(table: pa.Table) -> Shard:
     rows = table.sort_by("block").to_pylist()
-    asked = [(r["block"], len(r["words"]) // 8, len(r["hashes"]) // 4) for r in rows]
-    hashes = np.concatenate([np.frombuffer(r["words"], np.uint64) for r in rows])
+    asked = [(r["block"], r["n_words"], r["n_pairs"]) for r in rows]
+    hashes = np.concatenate([_unpacked_steps(r["words"], n, np.uint64) for r, (_, n, _) in zip(rows, asked)])
     sizes = np.concatenate([_unpacked(r["sizes"], n, np.uint32) for r, (_, n, _) in zip(rows, asked)])
-    contexts = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in rows]).astype(np.uint64) << np.uint64(16)
+    contexts = np.concatenate([_unpacked_steps(r["hashes"], n, np.uint32) for r, (*_, n) in zip(rows, asked)]).astype(np.uint64) << np.uint64(16)
     contexts |= np.concatenate([_unpacked(r["endings"], n, np.uint16) for r, (*_, n) in zip(rows, asked)])
     counts = np.concatenate([_unpacked(r["counts"], n, np.uint32) for r, (*_, n) in zip(rows, asked)])
     _, word = np.unique(hashes, return_inverse=True)
@@ -224,7 +250,7 @@ def _parts(shard: Shard, shards: int, floors: list[Floor], own: list[np.ndarray]
     def cut(x: np.ndarray, form: Callable = _packed) -> list[bytes]:
         return [form(x[a:b]) for a, b in zip(cuts, cuts[1:])]
 
-    return pa.table({"shard": np.full(shards, shard.number), "part": np.arange(shards), "hashes": cut(hashes, np.ndarray.tobytes), "endings": cut(endings),
+    return pa.table({"shard": np.full(shards, shard.number), "part": np.arange(shards), "n": np.diff(cuts), "hashes": cut(hashes, _packed_steps), "endings": cut(endings),
                      "customers": cut(sums[0]), "tables": cut(sums[1]), "common": [_packed(x) for x in np.array_split(common, shards, axis=1)]})
 
 
@@ -234,8 +260,8 @@ def _summer(shards: int) -> Callable:
 
     def total(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        sizes = [len(r["hashes"]) // 4 for r in rows]
-        contexts = np.concatenate([np.frombuffer(r["hashes"], np.uint32) for r in rows]).astype(np.uint64) << np.uint64(16)
+        sizes = [r["n"] for r in rows]
+        contexts = np.concatenate([_unpacked_steps(r["hashes"], n, np.uint32) for r, n in zip(rows, sizes)]).astype(np.uint64) << np.uint64(16)
         contexts |= np.concatenate([_unpacked(r["endings"], n, np.uint16) for r, n in zip(rows, sizes)])
         _, own = np.unique(contexts, return_inverse=True)
         cuts, out = np.cumsum([0, *sizes]), {}
@@ -285,8 +311,9 @@ def _sampler(shards: int, common: np.ndarray | None, sweeps: int, answer: bool)
         scores = np.log10(kept).astype(np.float32)[shard.pairs]
         at_word, at_pair = (np.cumsum([0, *[a[i] for a in shard.asked]]) for i in (1, 2))
         return pa.table({"block": [a[0] for a in shard.asked], "shard": [shard.number] * len(shard.asked),
-                         "known": [known[a:b].tobytes() for a, b in zip(at_word, at_word[1:])],
-                         "scores": [scores[a:b].tobytes() for a, b in zip(at_pair, at_pair[1:])]})
+                         "n_words": np.diff(at_word), "n_pairs": np.diff(at_pair),
+                         "known": [_packed(known[a:b]) for a, b in zip(at_word, at_word[1:])],
+                         "scores": [_packed(scores[a:b]) for a, b in zip(at_pair, at_pair[1:])]})
     return sample
 
 
@@ -311,7 +338,14 @@ def score_documents(docs: DataFrame, learn: str) -> DataFrame:
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", "text", F.coalesce(F.expr(learn), F.lit(False)).alias("learn")) \
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    requests = dealt(rows.select("block", "text", "learn").groupBy("block").applyInArrow(_requester(blocks), _REQUEST), blocks, "shard")
+
+    def zipped(table: pa.Table) -> pa.Table:
+        return pa.table({"block": table["block"][:1], "rows": [_zipped(table.drop_columns("block"))]})
+
+    # Texts are needed twice; compressed together they take less disk than two shuffles of single texts.
+    texts = dealt(rows.groupBy("block").applyInArrow(zipped, "block long, rows binary"), blocks, "block").groupBy("block")
+    release_shuffles(spark)
+    requests = dealt(texts.applyInArrow(_requester(blocks), _REQUEST), blocks, "shard")
     release_shuffles(spark)
     shards = requests.groupBy("shard")
     begin = _sampler(blocks, None, 0, False)
@@ -321,11 +355,12 @@ def score_documents(docs: DataFrame, learn: str) -> DataFrame:
     n_train, known = int(common[0, -2]), int(common[0, -1])
     answers = shards.cogroup(totals.groupBy("shard")).applyInArrow(_sampler(blocks, common, BURN_IN + SAMPLES, True), _ANSWER)
 
-    def score(table: pa.Table, answer: pa.Table) -> pa.Table:
+    def score(zipped: pa.Table, answer: pa.Table) -> pa.Table:
+        table = _unzipped(zipped)
         block, n = read_block(table["text"]), table.num_rows
-        parts = answer.sort_by("shard")
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in parts["known"]]).astype(float)
-        scores = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in parts["scores"]]).astype(float)
+        parts = answer.sort_by("shard").to_pylist()
+        counts = np.concatenate([_unpacked(r["known"], r["n_words"], np.uint32) for r in parts]).astype(float)
+        scores = np.concatenate([_unpacked(r["scores"], r["n_pairs"], np.float32) for r in parts]).astype(float)
         base = np.log10((counts + 0.1) / (n_train + 0.1 * (known + 1)))
         word = block.pairs[block.tokens] >> 32
         return pa.table({"doc_id": table["doc_id"], "learn": table["learn"], "n_tokens": np.bincount(block.rows, minlength=n),
@@ -333,7 +368,7 @@ def score_documents(docs: DataFrame, learn: str) -> DataFrame:
                          "base_score": np.bincount(block.rows, base[word], n), "score": np.bincount(block.rows, scores[block.tokens], n)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert toxicity.drop_toxic(docs, labels).count() == 602 - 150
 
 
+def test_texts_and_hashes_of_the_model_are_stored_small():
+    hashes = np.sort(np.random.default_rng(3).integers(0, 2**64, 7000, np.uint64))
+    for numbers in (hashes, hashes[:0]):
+        packed = language_model._packed_steps(numbers)
+        assert np.array_equal(language_model._unpacked_steps(packed, len(numbers), np.uint64), numbers)
+    assert len(language_model._packed_steps(hashes)) < 0.9 * hashes.nbytes
+    texts = pa.table({"doc_id": range(500), "text": [None, ""] + [f"the same few words, {i}" for i in range(498)]})
+    zipped = language_model._zipped(texts)
+    assert language_model._unzipped(pa.table({"rows": [zipped]})).equals(texts) and len(zipped) < texts.nbytes / 2
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, sf_dir):
     held = language_model.document_scores(spark, sf_dir).where("held_out")
     model, base = held.agg(F.sum("score"), F.sum("base_score")).first()
