@@ -72,7 +72,7 @@ def _cutter(tokenizer: str, capacity: int, end: int, with_ids: bool) -> Callable
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(tokenizer)
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), 1 << 18):
                 ids, rows = encoder.encode(part)
                 row, piece, start, length, crc, kept = [], [], [], [], [], []
                 for i, (a, b) in enumerate(zip(rows[:-1].tolist(), rows[1:].tolist())):

@@ -10,8 +10,8 @@ import numpy as np
 
 from ledgerflow.llm.words import Slice, words
 
-# Words a worker remembers before it starts over; about 150 bytes each.
-MEMO_WORDS = 1_000_000
+# Words a worker remembers before it starts over; about 150 bytes each, which it holds long after its last text.
+MEMO_WORDS = 200_000
 
 # Marks that may follow a word; an apostrophe may belong to it.
 _MARKS = b".,;:!?)#$%&*"
