@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
 from ledgerflow.llm.words import Slice, mixed, slices, words
-from ledgerflow.session import checkpointed
+from ledgerflow.session import checkpointed, release_shuffles
 
 SHINGLE = 5
 PERCENT = 80
@@ -178,10 +178,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     tiles = checkpointed(rows.join(shared, "tile").select(
         "id", "n", "tile", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest")))).alias("at"))
         .select("id", "n", "tile", "at.*"))
+    release_shuffles(docs.sparkSession)
     ids = tiles.select("id").distinct()
     marks = checkpointed(first.select(F.col("doc_id").alias("id"), "n", "bits").join(ids, "id"))
     # An id that is repeated with different texts stands for the first of them.
     sets = checkpointed(texts.withColumnRenamed("doc_id", "id").join(ids, "id").groupBy("id").agg(F.min("text").alias("text")).mapInArrow(_sets, "id long, grams binary"))
+    release_shuffles(docs.sparkSession)
 
     def grouped(found: DataFrame | None) -> DataFrame:
         if found is None:
@@ -195,6 +197,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         new = checkpointed(_linked(pairs, sets))
         links = new if found is None else new.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b")))
         found = components(links)
+        release_shuffles(docs.sparkSession)
     classes = sets_of.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", *same).join(classes, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
